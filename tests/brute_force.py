@@ -163,7 +163,7 @@ def clean(raw: pd.DataFrame) -> pd.DataFrame:
     p = parse(raw)
     groups = [idx.tolist() for _, idx in p.groupby("Customer_ID", sort=False).groups.items()]
     groups = [sorted(g) for g in groups]
-    out = p.copy()
+    out = p.astype(object)
     fallback = {c: np.nanmax([mad(p.loc[g, c].tolist()) for g in groups] + [np.nan]) for c in MASKED}
     for g in groups:
         rows = p.loc[g]
