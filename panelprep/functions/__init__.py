@@ -1,6 +1,7 @@
 """Scalar column functions: parsers, predicates and list handling."""
 
 from panelprep.functions.parse import (
+    decimal_or_null,
     CODE_PATTERN,
     DECIMAL_PATTERN,
     DURATION_PATTERN,
@@ -26,6 +27,7 @@ from panelprep.functions.parse import (
 )
 
 __all__ = [
+    "decimal_or_null",
     "CODE_PATTERN",
     "DECIMAL_PATTERN",
     "DURATION_PATTERN",

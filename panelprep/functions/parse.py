@@ -28,8 +28,8 @@ def _col(c: Column | str) -> Column:
 
 
 def finite(x: Column) -> Column:
-    """``x`` unless it is NaN or infinite."""
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(INF)), x)
+    """``x`` unless it is NaN or infinite (NaN compares above infinity)."""
+    return F.when(F.abs(x) < F.lit(INF), x)
 
 
 # Characters a decimal number (DECIMAL_PATTERN) may contain.
@@ -43,6 +43,13 @@ def only_chars(c: Column, chars: str) -> Column:
     return F.translate(c, chars, "") == F.lit("")
 
 
+def decimal_or_null(c: Column | str) -> Column:
+    """Spark's cast of text that has only decimal-number characters; may
+    still be infinite (see ``read_number``)."""
+    c = _col(c)
+    return F.when(only_chars(c, _DECIMAL_CHARS), c.try_cast("double"))
+
+
 def read_number(c: Column | str) -> Column:
     """Read text as a double when it is a decimal number (DECIMAL_PATTERN).
 

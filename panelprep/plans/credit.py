@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from panelprep.config import DEFAULT, ScaleConfig
 from panelprep.functions import (
+    decimal_or_null,
     duration_months,
+    finite,
     in_range,
     is_code,
     list_length,
@@ -129,42 +131,82 @@ def label_index(c) -> Column:
     return out.cast("int")
 
 
+# Numeric fields and how their text is read: "dirty" removes underscores
+# first, "plain" accepts plain decimals only, "number" any decimal.
+_NUMERIC_READS = {
+    "Age": "dirty",
+    "Annual_Income": "dirty",
+    "Monthly_Inhand_Salary": "number",
+    "Num_Bank_Accounts": "number",
+    "Num_Credit_Card": "number",
+    "Interest_Rate": "number",
+    "Delay_from_due_date": "number",
+    "Num_of_Delayed_Payment": "dirty",
+    "Changed_Credit_Limit": "number",
+    "Num_Credit_Inquiries": "number",
+    "Outstanding_Debt": "dirty",
+    "Credit_Utilization_Ratio": "number",
+    "Total_EMI_per_month": "number",
+    "Amount_invested_monthly": "dirty",
+}
+_LONGS = {"Age", "Num_Bank_Accounts", "Num_Credit_Card", "Delay_from_due_date"}
+
+
 def parse_panel(raw: DataFrame, pos: str = "_c0", keep: tuple[str, ...] = ()) -> DataFrame:
     """Read every raw field with its cell rule (no cross-row logic).
 
     Keeps ``pos`` and the columns in ``keep`` unchanged; loan slots are the
-    list spread over nine right-aligned slots with 'No Loan' blanked.
+    list spread over nine right-aligned slots with 'No Loan' blanked.  The
+    reading runs in three projections so that each cell is cast once and
+    the range checks reuse the cast value instead of repeating it.
     """
-    items = loan_items("Type_of_Loan")
-    cols = {
-        "ID": F.col("ID").cast("string"),
-        "Customer_ID": F.col("Customer_ID").cast("string"),
-        "Age": age_value("Age"),
-        "Occupation": null_sentinels("Occupation", [OCCUPATION_PLACEHOLDER]),
-        "Annual_Income": parse_dirty_number("Annual_Income"),
-        "Monthly_Inhand_Salary": read_number("Monthly_Inhand_Salary"),
-        "Num_Bank_Accounts": accounts_value("Num_Bank_Accounts"),
-        "Num_Credit_Card": to_long(read_number("Num_Credit_Card")),
-        "Interest_Rate": read_number("Interest_Rate"),
-        "Num_of_Loan": list_length("Type_of_Loan", ", "),
-        "Delay_from_due_date": to_long(read_number("Delay_from_due_date")),
-        "Num_of_Delayed_Payment": parse_dirty_number("Num_of_Delayed_Payment"),
-        "Changed_Credit_Limit": read_number(null_sentinels("Changed_Credit_Limit", [UNDERSCORE_PLACEHOLDER])),
-        "Num_Credit_Inquiries": read_number("Num_Credit_Inquiries"),
-        "Credit_Mix": null_sentinels("Credit_Mix", [UNDERSCORE_PLACEHOLDER]),
-        "Outstanding_Debt": parse_dirty_number("Outstanding_Debt"),
-        "Credit_Utilization_Ratio": read_number("Credit_Utilization_Ratio"),
-        "Credit_History_Age": duration_months("Credit_History_Age"),
-        "Payment_of_Min_Amount": min_payment_flag("Payment_of_Min_Amount"),
-        "Total_EMI_per_month": read_number("Total_EMI_per_month"),
-        "Amount_invested_monthly": parse_dirty_number("Amount_invested_monthly"),
-        "Payment_Behaviour": behaviour_code("Payment_Behaviour"),
-        "Monthly_Balance": plain_decimal("Monthly_Balance"),
-        "Credit_Score": F.col("Credit_Score").cast("string"),
-    }
-    for i, name in enumerate(SLOTS, start=1):
-        cols[name] = null_sentinels(list_slot_from_end(items, i), [NO_LOAN])
-    return raw.select(F.col(pos), *[F.col(k) for k in keep], *[c.alias(n) for n, c in cols.items()])
+    carried = [F.col(pos), *[F.col(k) for k in keep]]
+    reads = {}
+    for name, how in _NUMERIC_READS.items():
+        text = F.col(name)
+        if name == "Changed_Credit_Limit":
+            text = null_sentinels(text, [UNDERSCORE_PLACEHOLDER])
+        if how == "dirty":
+            text = F.replace(text, F.lit("_"), F.lit(""))
+        reads[f"_r_{name}"] = decimal_or_null(text)
+    first = raw.select(
+        *carried,
+        F.col("ID").cast("string").alias("ID"),
+        F.col("Customer_ID").cast("string").alias("Customer_ID"),
+        null_sentinels("Occupation", [OCCUPATION_PLACEHOLDER]).alias("Occupation"),
+        list_length("Type_of_Loan", ", ").alias("Num_of_Loan"),
+        null_sentinels("Credit_Mix", [UNDERSCORE_PLACEHOLDER]).alias("Credit_Mix"),
+        duration_months("Credit_History_Age").alias("Credit_History_Age"),
+        min_payment_flag("Payment_of_Min_Amount").alias("Payment_of_Min_Amount"),
+        behaviour_code("Payment_Behaviour").alias("Payment_Behaviour"),
+        read_plain_decimal("Monthly_Balance").alias("Monthly_Balance"),
+        loan_items("Type_of_Loan").alias("_items"),
+        F.col("Credit_Score").cast("string").alias("Credit_Score"),
+        *[c.alias(n) for n, c in reads.items()],
+    )
+    second = first.select(
+        *[c for c in first.columns if not c.startswith("_r_") and c != "_items"],
+        *[
+            (to_long(finite(F.col(f"_r_{n}"))) if n in _LONGS else finite(F.col(f"_r_{n}"))).alias(n)
+            for n in _NUMERIC_READS
+        ],
+        *[F.try_element_at(F.col("_items"), F.lit(-i)).alias(f"_s_{name}") for i, name in enumerate(SLOTS, start=1)],
+    )
+    third = second.withColumns(
+        {
+            "Age": in_range(F.col("Age"), **AGE_RANGE),
+            "Num_Bank_Accounts": in_range(F.col("Num_Bank_Accounts"), lo=0),
+            **{name: null_sentinels(F.col(f"_s_{name}"), [NO_LOAN]) for name in SLOTS},
+        }
+    ).drop(*[f"_s_{name}" for name in SLOTS])
+    order = [
+        "ID", "Customer_ID", "Age", "Occupation", "Annual_Income", "Monthly_Inhand_Salary", "Num_Bank_Accounts",
+        "Num_Credit_Card", "Interest_Rate", "Num_of_Loan", "Delay_from_due_date", "Num_of_Delayed_Payment",
+        "Changed_Credit_Limit", "Num_Credit_Inquiries", "Credit_Mix", "Outstanding_Debt", "Credit_Utilization_Ratio",
+        "Credit_History_Age", "Payment_of_Min_Amount", "Total_EMI_per_month", "Amount_invested_monthly",
+        "Payment_Behaviour", "Monthly_Balance", "Credit_Score", *SLOTS,
+    ]
+    return third.select(*carried, *order)
 
 
 def segmented(parsed: DataFrame, pos: str = "_c0", cfg: ScaleConfig = DEFAULT) -> tuple[DataFrame, Entity]:
@@ -353,12 +395,14 @@ FILLED = ["Occupation", "Credit_Mix", "Num_Credit_Inquiries", *SLOTS]
 
 def clean_segmented(df: DataFrame, ent: Entity) -> DataFrame:
     """All repairs on the parsed, segmented panel (order column kept)."""
+    # The masks need a whole-table statistic; running them first keeps the
+    # branch that computes it down to the parsed columns.
+    df = mask_outliers(df, ent, list(MASKED))
     df = repair_income_salary_head(df, ent)
     df = repair_history(df, ent)
     df = with_median_fills(df, ent)
     df = with_mode_fills(df, ent)
     df = with_behaviour_modes(df, ent)
-    df = mask_outliers(df, ent, list(MASKED))
     fills = {n: F.col(n) for n in ["Age", "Num_Bank_Accounts", "Num_Credit_Card", "Annual_Income", "Payment_Behaviour", *FILLED]}
     df = fill_forward_backward(df, ent, fills)
     df = df.withColumns(
