@@ -61,9 +61,15 @@ def approx_train_test_split(spark: SparkSession, folder: str, seed: int = SEED,
 # ---------------------------------------------------------------------------
 
 
+def clean_table(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
+    """The cleaned panel, materialized: fitting encoders and building
+    features both read it, and it should be computed once."""
+    return checkpoint(clean_with_order(spark, folder, cfg))
+
+
 def min_max_scale_columns(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """The seven numeric model columns scaled to [0, 1] over the table."""
-    clean = clean_with_order(spark, folder, cfg)
+    clean = clean_table(spark, folder, cfg)
     return FT.with_min_max_scaled(clean, SCALED).select(POS, *SCALED)
 
 
@@ -74,7 +80,7 @@ def _slots(clean: DataFrame, fit: DataFrame | None = None) -> DataFrame:
 
 def one_hot_categories(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """Per row and categorical column: level, encoded name, slot, level count."""
-    clean = clean_with_order(spark, folder, cfg)
+    clean = clean_table(spark, folder, cfg)
     filled = FT.filled_categories(CATEGORICAL)
     slotted = _slots(clean.withColumns({f"_lvl_{c}": filled[c] for c in CATEGORICAL}))
     items = [
@@ -104,7 +110,7 @@ def featurize(clean: DataFrame, fit: DataFrame | None = None, continuous: bool =
 
 def assemble_feature_vectors(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """Model input per record: concatenated one-hot blocks and the label."""
-    return featurize(clean_with_order(spark, folder, cfg)).select(POS, "ID", "features", "label_index")
+    return featurize(clean_table(spark, folder, cfg)).select(POS, "ID", "features", "label_index")
 
 
 # ---------------------------------------------------------------------------
@@ -142,7 +148,7 @@ def _row_split(clean: DataFrame, seed: int = SEED) -> DataFrame:
 def train_credit_classifier(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT, max_iter: int = MAX_ITER) -> DataFrame:
     """Hold-out class probabilities of a 512-256-128-64 network trained on
     80% of rows with one-hot features fitted on the whole cleaned table."""
-    data = checkpoint(_row_split(featurize(clean_with_order(spark, folder, cfg))))
+    data = checkpoint(_row_split(featurize(clean_table(spark, folder, cfg))))
     scored = _train_and_score(data, max_iter=max_iter)
     p = F.col("proba")
     return scored.select(
@@ -161,14 +167,14 @@ def _metrics_run(data: DataFrame, max_iter: int) -> DataFrame:
 
 def train_with_continuous_features(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT, max_iter: int = MAX_ITER) -> DataFrame:
     """Hold-out metrics with the seven scaled numeric columns as features."""
-    data = _row_split(featurize(clean_with_order(spark, folder, cfg), continuous=True))
+    data = _row_split(featurize(clean_table(spark, folder, cfg), continuous=True))
     return _metrics_run(data, max_iter)
 
 
 def train_customer_holdout(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT, max_iter: int = MAX_ITER) -> DataFrame:
     """Hold-out metrics with whole customers held out; encoders fit on the
     training rows only (an unseen level encodes as all zeros)."""
-    clean = checkpoint(entity_split(clean_with_order(spark, folder, cfg), SEED, ["Customer_ID"], TEST_SHARE))
+    clean = checkpoint(entity_split(clean_table(spark, folder, cfg), SEED, ["Customer_ID"], TEST_SHARE))
     data = featurize(clean, fit=clean.where(F.col("split") == "train"))
     return _metrics_run(data, max_iter)
 
@@ -194,7 +200,7 @@ def credit_scoring_run(spark: SparkSession, folder: str, out: str | None = None,
     split 80/20, train, evaluate the hold-out and write its predictions."""
     raw = panel(spark, folder)
     validate_schema([c for c in raw.columns if c != POS], C.RAW_COLUMNS)
-    data = checkpoint(_row_split(featurize(C.clean_panel(raw, POS, (), cfg))))
+    data = checkpoint(_row_split(featurize(checkpoint(C.clean_panel(raw, POS, (), cfg)))))
     scored = checkpoint(_train_and_score(data, max_iter=max_iter))
     write_predictions(scored.select("ID", F.col("prediction").alias("Credit_Score")), _output_folder(spark, out, "predictions"))
     n_train = data.where(F.col("split") == "train").count()

@@ -181,17 +181,18 @@ def cleaning_fill_counts(spark: SparkSession, folder: str, cfg: ScaleConfig = DE
     """
     raw = panel(spark, folder)
     readings = _raw_readings()
+    # one carried value per column: the plain reading, null exactly when the
+    # raw cell counts as missing (null or invalid)
     extra = {}
     for c in FILL_COUNT_COLUMNS:
         plain, invalid = readings[c]
-        extra[f"plain__{c}"] = plain
-        extra[f"missing__{c}"] = F.col(c).isNull() | F.coalesce(invalid, F.lit(False))
+        extra[f"plain__{c}"] = F.when(F.col(c).isNotNull() & ~F.coalesce(invalid, F.lit(False)), plain)
     with_raw = raw.select("*", *[v.alias(k) for k, v in extra.items()])
     clean = C.clean_panel(with_raw, POS, tuple(extra), cfg)
     aggs = []
     for c in FILL_COUNT_COLUMNS:
-        before_missing = F.col(f"missing__{c}")
         plain, after = F.col(f"plain__{c}"), F.col(c)
+        before_missing = plain.isNull()
         if clean.schema[c].dataType.typeName() in ("double", "long", "integer"):
             a, b = after.cast("double"), plain.cast("double")
             differs = after.isNull() | (F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
