@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ SCALED = [
     "Num_of_Loan", "Num_of_Delayed_Payment", "Delay_from_due_date",
 ]
 MAX_ITER = 30
+LOG = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------------------
@@ -188,9 +190,11 @@ def _output_folder(spark: SparkSession, out: str | None, name: str) -> str:
 def export_predictions(spark: SparkSession, folder: str, out: str | None = None, cfg: ScaleConfig = DEFAULT, max_iter: int = MAX_ITER) -> DataFrame:
     """Write the hold-out predictions (ID, Credit_Score) as a CSV folder and
     return what was written.  Training and test row counts are logged."""
-    scored = train_credit_classifier(spark, folder, cfg, max_iter)
+    data = checkpoint(_row_split(featurize(clean_table(spark, folder, cfg))))
+    scored = checkpoint(_train_and_score(data, max_iter=max_iter))
     path = _output_folder(spark, out, "predictions")
     write_predictions(scored.select("ID", F.col("prediction").alias("Credit_Score")), path)
+    _report_split(data, path)
     written = spark.read.option("header", True).csv(path)
     return written.select("ID", "Credit_Score")
 
@@ -202,9 +206,18 @@ def credit_scoring_run(spark: SparkSession, folder: str, out: str | None = None,
     validate_schema([c for c in raw.columns if c != POS], C.RAW_COLUMNS)
     data = checkpoint(_row_split(featurize(checkpoint(C.clean_panel(raw, POS, (), cfg)))))
     scored = checkpoint(_train_and_score(data, max_iter=max_iter))
-    write_predictions(scored.select("ID", F.col("prediction").alias("Credit_Score")), _output_folder(spark, out, "predictions"))
-    n_train = data.where(F.col("split") == "train").count()
+    path = _output_folder(spark, out, "predictions")
+    write_predictions(scored.select("ID", F.col("prediction").alias("Credit_Score")), path)
+    n_train, _ = _report_split(data, path)
     return _evaluation(scored, n_train)
 
 
+def _report_split(data: DataFrame, path: str) -> tuple[int, int]:
+    """Log the training and test row counts of a split table."""
+    counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
+    n_train, n_test = counts.get("train", 0), counts.get("test", 0)
+    LOG.info("predictions for %d test rows written to %s; %d rows trained on", n_test, path, n_train)
+    return n_train, n_test
+
+
 __all__ = ["hashed_split", "uuid"]

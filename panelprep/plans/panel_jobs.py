@@ -114,6 +114,31 @@ def panel_shape(spark: SparkSession, folder: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).withColumn("n_columns", F.lit(n_columns).cast("int"))
 
 
+def largest_customers(spark: SparkSession, folder: str, top: int = 20, cfg: ScaleConfig = DEFAULT) -> DataFrame:
+    """The customer codes with the most rows: a report on the skew that the
+    per-customer repairs must absorb (catch-all codes, repeated records).
+
+    One row per reported code, largest first: Customer_ID, n_rows,
+    share (of all panel rows), n_ids (distinct record IDs), and hot and
+    n_segments, how the repairs would split it under ``cfg``.  Counts are a
+    partial aggregate; only the top rows reach the driver.
+    """
+    df = panel(spark, folder)
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    sizes = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("ID").alias("_ids"))
+    ranked = sizes.orderBy(F.desc("n_rows"), KEY).limit(top).crossJoin(F.broadcast(total))
+    hot = F.col("n_rows") > cfg.hot_rows
+    segments = F.when(hot, F.least(F.lit(cfg.max_segments), F.ceil(F.col("n_rows") / cfg.chunk_rows))).otherwise(F.lit(1))
+    return ranked.select(
+        KEY,
+        F.col("n_rows").cast("long").alias("n_rows"),
+        (F.col("n_rows") / F.col("_total")).alias("share"),
+        F.col("_ids").cast("long").alias("n_ids"),
+        hot.alias("hot"),
+        segments.cast("long").alias("n_segments"),
+    )
+
+
 def max_loan_list_length(spark: SparkSession, folder: str) -> DataFrame:
     """The longest loan list and how many rows reach it."""
     n = list_length("Type_of_Loan", ", ")

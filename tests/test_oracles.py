@@ -88,3 +88,12 @@ def test_scaled_columns_in_unit_range(spark, small):
     for c in model_jobs.SCALED:
         s = df[c].dropna()
         assert s.min() >= 0 and s.max() <= 1
+
+
+def test_largest_customers_match_counts(spark, small):
+    raw = pd.read_parquet(f"{small}/credit_months.parquet")
+    counts = raw.groupby("Customer_ID").size().sort_values(ascending=False)
+    got = panel_jobs.largest_customers(spark, small, top=5).toPandas()
+    assert got["n_rows"].tolist() == counts.head(5).tolist()
+    assert got["share"].iloc[0] == pytest.approx(counts.iloc[0] / len(raw))
+    assert not got["hot"].any()
