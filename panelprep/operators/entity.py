@@ -106,7 +106,8 @@ def segment(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str
     later window and segment join needs, so row-level work placed after this
     call runs at shuffle parallelism without another exchange.
 
-    The hot-key table is materialized (it is small) and checked once.  With
+    The hot-key table (bounded by ``max_hot_keys``) is computed once and
+    held as a small local table.  With
     no hot entity the plan is windows only.  Otherwise the hot rows are
     materialized as well, so every later statistic of hot entities reads
     them instead of the whole input.  The segment of a hot-entity row is a
@@ -115,11 +116,14 @@ def segment(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str
     """
     keys = tuple(keys)
     present = _all_present(keys)
-    hot = checkpoint(hot_keys(df, keys, pos, cfg).drop("_hot_n"))
-    if hot.isEmpty():
+    # at most cfg.max_hot_keys summary rows (key, order range, segment count)
+    found = hot_keys(df, keys, pos, cfg).drop("_hot_n")
+    rows = found.collect()
+    if not rows:
         seg_value = F.when(~present, F.lit(-1) - F.col(pos).cast("long")).otherwise(F.lit(0).cast("long"))
         out = df.withColumn(seg, seg_value).withColumn(HOT, F.lit(False))
         return out.repartition(*keys, seg), Entity(keys, pos, cfg, seg, False)
+    hot = df.sparkSession.createDataFrame(rows, found.schema)
     joined = df.join(F.broadcast(hot), list(keys), "left")
     span = (F.col("_hot_hi") - F.col("_hot_lo") + F.lit(1)).cast("double") / F.col("_hot_nseg")
     offset = (F.col(pos) - F.col("_hot_lo")).cast("double")
