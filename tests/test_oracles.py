@@ -97,3 +97,20 @@ def test_largest_customers_match_counts(spark, small):
     assert got["n_rows"].tolist() == counts.head(5).tolist()
     assert got["share"].iloc[0] == pytest.approx(counts.iloc[0] / len(raw))
     assert not got["hot"].any()
+
+
+def test_feature_vectors_match_one_hot_slots(spark, small):
+    feats = {r["_c0"]: r for r in model_jobs.assemble_feature_vectors(spark, small).collect()}
+    onehot = model_jobs.one_hot_categories(spark, small).toPandas()
+    sizes = onehot.groupby("feature")["n_levels"].first()
+    offsets, total = {}, 0
+    for c in model_jobs.CATEGORICAL:
+        offsets[c] = total
+        total += int(sizes[c])
+    assert {len(r["features"]) for r in feats.values()} == {total}
+    assert all(sum(r["features"]) == 13 for r in feats.values())
+    for r in onehot.head(300).itertuples():
+        assert feats[r._1]["features"][offsets[r.feature] + r.slot] == 1.0
+    levels = onehot.groupby("feature")["level"].apply(lambda s: sorted(set(s)))
+    for r in onehot.head(300).itertuples():
+        assert levels[r.feature].index(r.level) == r.slot
