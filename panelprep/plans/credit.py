@@ -395,12 +395,14 @@ FILLED = ["Occupation", "Credit_Mix", "Num_Credit_Inquiries", *SLOTS]
 
 def clean_segmented(df: DataFrame, ent: Entity) -> DataFrame:
     """All repairs on the parsed, segmented panel (order column kept)."""
-    # The masks need a whole-table statistic; running them first keeps the
-    # branch that computes it down to the parsed columns.
-    df = mask_outliers(df, ent, list(MASKED))
-    df = repair_income_salary_head(df, ent)
+    # The history ramp sorts rows by (customer, segment, order); the masks
+    # and median fills only need the customer grouping, so they reuse that
+    # sort.  The masks need a whole-table statistic; running them early
+    # keeps the branch that computes it down to the parsed columns.
     df = repair_history(df, ent)
+    df = mask_outliers(df, ent, list(MASKED))
     df = with_median_fills(df, ent)
+    df = repair_income_salary_head(df, ent)
     df = with_mode_fills(df, ent)
     df = with_behaviour_modes(df, ent)
     fills = {n: F.col(n) for n in ["Age", "Num_Bank_Accounts", "Num_Credit_Card", "Annual_Income", "Payment_Behaviour", *FILLED]}
