@@ -24,7 +24,6 @@ from panelprep.functions import (
     in_range,
     is_code,
     list_length,
-    list_slot_from_end,
     null_sentinels,
     parse_dirty_number,
     read_number,
@@ -44,7 +43,6 @@ from panelprep.operators.entity import (
     with_positions,
 )
 from panelprep.operators.robust import mask_where, relative_deviation, robust_columns, with_robust_scores
-from panelprep.operators.stage import checkpoint
 
 # The 28 panel columns of a raw export, in export order.
 RAW_COLUMNS = [
@@ -454,7 +452,6 @@ __all__ = [
     "SLOTS",
     "age_value",
     "accounts_value",
-    "checkpoint",
     "clean_credit_panel",
     "clean_panel",
     "clean_segmented",

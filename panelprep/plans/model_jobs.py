@@ -219,5 +219,3 @@ def _report_split(data: DataFrame, path: str) -> tuple[int, int]:
     LOG.info("predictions for %d test rows written to %s; %d rows trained on", n_test, path, n_train)
     return n_train, n_test
 
-
-__all__ = ["hashed_split", "uuid"]
