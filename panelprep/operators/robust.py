@@ -42,13 +42,14 @@ def relative_deviation(x: Column, median: Column) -> Column:
     return signed_ratio(x - median, median)
 
 
-def with_robust_scores(df: DataFrame, ent: Entity, cols: dict[str, Column]) -> DataFrame:
+def with_robust_scores(df: DataFrame, ent: Entity, cols: dict[str, Column], fallback: DataFrame | None = None) -> DataFrame:
     """Add ``_z_<name>`` robust scores for several inputs at once.
 
     Per entity: median ``_m_<name>``, MAD ``_d_<name>`` and whether all
     values equal the median; globally: ``_F_<name>``, the largest MAD over
     entities (the fallback divisor).  Inputs are materialized as
-    ``_x_<name>``.
+    ``_x_<name>``.  A given ``fallback`` (one row of ``_F_<name>`` columns,
+    computed over a larger table) is used instead of this table's own.
     """
     df = df.withColumns({f"_x_{n}": c.cast("double") for n, c in cols.items()})
     df = with_group_stats(df, ent, medians={f"_m_{n}": F.col(f"_x_{n}") for n in cols})
@@ -59,7 +60,10 @@ def with_robust_scores(df: DataFrame, ent: Entity, cols: dict[str, Column]) -> D
         aggs={f"_e_{n}": F.max(absdev[n]) for n in cols},
         medians={f"_d_{n}": absdev[n] for n in cols},
     )
-    df = global_stats(df, {f"_F_{n}": F.max(F.when(ent.has_key, F.col(f"_d_{n}"))) for n in cols}, materialize=ent.has_hot)
+    if fallback is None:
+        df = global_stats(df, fallback_aggs(ent, cols), materialize=ent.has_hot)
+    else:
+        df = df.crossJoin(F.broadcast(fallback.select(*[f"_F_{n}" for n in cols])))
     return df.withColumns(
         {
             f"_z_{n}": robust_z(
@@ -70,6 +74,19 @@ def with_robust_scores(df: DataFrame, ent: Entity, cols: dict[str, Column]) -> D
     )
 
 
+def fallback_aggs(ent: Entity, cols) -> dict[str, Column]:
+    """The fallback divisors: the largest MAD over keyed entities."""
+    return {f"_F_{n}": F.max(F.when(ent.has_key, F.col(f"_d_{n}"))) for n in cols}
+
+
+def fallback_row(df: DataFrame, ent: Entity, cols: dict[str, Column]) -> DataFrame:
+    """One row of ``_F_<name>`` fallback divisors over ``df``."""
+    df = df.withColumns({f"_x_{n}": c.cast("double") for n, c in cols.items()})
+    df = with_group_stats(df, ent, medians={f"_m_{n}": F.col(f"_x_{n}") for n in cols})
+    df = with_group_stats(df, ent, medians={f"_d_{n}": F.abs(F.col(f"_x_{n}") - F.col(f"_m_{n}")) for n in cols})
+    return df.agg(*[a.alias(n) for n, a in fallback_aggs(ent, cols).items()])
+
+
 def robust_columns(names) -> list[str]:
     """The helper columns ``with_robust_scores`` adds for ``names``."""
     return [f"_{p}_{n}" for n in names for p in ("x", "m", "e", "d", "F", "z")]

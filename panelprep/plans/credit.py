@@ -42,7 +42,7 @@ from panelprep.operators.entity import (
     with_mode_stats,
     with_positions,
 )
-from panelprep.operators.robust import mask_where, relative_deviation, robust_columns, with_robust_scores
+from panelprep.operators.robust import fallback_row, mask_where, relative_deviation, robust_columns, with_robust_scores
 
 # The 28 panel columns of a raw export, in export order.
 RAW_COLUMNS = [
@@ -224,14 +224,14 @@ MASKED = {
 }
 
 
-def robust_scores(df: DataFrame, ent: Entity, names) -> DataFrame:
+def robust_scores(df: DataFrame, ent: Entity, names, fallback: DataFrame | None = None) -> DataFrame:
     """Add ``_z_<name>`` for the masked columns in ``names``."""
-    return with_robust_scores(df, ent, {n: F.col(n) for n in names})
+    return with_robust_scores(df, ent, {n: F.col(n) for n in names}, fallback)
 
 
-def mask_outliers(df: DataFrame, ent: Entity, names) -> DataFrame:
+def mask_outliers(df: DataFrame, ent: Entity, names, fallback: DataFrame | None = None) -> DataFrame:
     """Blank robust outliers of the masked columns (no fill)."""
-    df = robust_scores(df, ent, names)
+    df = robust_scores(df, ent, names, fallback)
     df = df.withColumns({n: mask_where(F.col(n), F.col(f"_z_{n}"), *MASKED[n]) for n in names})
     return df.drop(*robust_columns(names))
 
@@ -391,14 +391,18 @@ def repair_history(df: DataFrame, ent: Entity) -> DataFrame:
 FILLED = ["Occupation", "Credit_Mix", "Num_Credit_Inquiries", *SLOTS]
 
 
-def clean_segmented(df: DataFrame, ent: Entity) -> DataFrame:
-    """All repairs on the parsed, segmented panel (order column kept)."""
+def clean_segmented(df: DataFrame, ent: Entity, fallback: DataFrame | None = None) -> DataFrame:
+    """All repairs on the parsed, segmented panel (order column kept).
+
+    ``fallback`` optionally supplies the whole-table MAD fallbacks (see
+    ``panel_fallbacks``) when ``df`` holds only some customers of a panel.
+    """
     # The history ramp sorts rows by (customer, segment, order); the masks
     # and median fills only need the customer grouping, so they reuse that
     # sort.  The masks need a whole-table statistic; running them early
     # keeps the branch that computes it down to the parsed columns.
     df = repair_history(df, ent)
-    df = mask_outliers(df, ent, list(MASKED))
+    df = mask_outliers(df, ent, list(MASKED), fallback)
     df = with_median_fills(df, ent)
     df = repair_income_salary_head(df, ent)
     df = with_mode_fills(df, ent)
@@ -433,10 +437,24 @@ def segmented_parse(raw: DataFrame, pos: str = "_c0", keep: tuple[str, ...] = ()
     return parse_panel(seg_raw, pos, (*keep, SEG, HOT)), ent
 
 
-def clean_panel(raw: DataFrame, pos: str = "_c0", keep: tuple[str, ...] = (), cfg: ScaleConfig = DEFAULT) -> DataFrame:
-    """Parse and repair a raw panel; keeps ``pos`` and ``keep`` columns."""
+def panel_fallbacks(raw: DataFrame, pos: str = "_c0", cfg: ScaleConfig = DEFAULT) -> DataFrame:
+    """One row: the MAD fallback divisors of the masked columns over a raw
+    panel, the only statistic of the clean that spans customers."""
+    df, ent = segmented_parse(raw, pos, (), cfg)
+    return fallback_row(df, ent, {n: F.col(n) for n in MASKED})
+
+
+def clean_panel(
+    raw: DataFrame, pos: str = "_c0", keep: tuple[str, ...] = (), cfg: ScaleConfig = DEFAULT, fallback: DataFrame | None = None
+) -> DataFrame:
+    """Parse and repair a raw panel; keeps ``pos`` and ``keep`` columns.
+
+    Every repair depends only on the customer's own rows except the outlier
+    masks' fallback divisors; pass ``fallback`` (from ``panel_fallbacks`` of
+    the whole panel) to clean a subset of customers exactly as the whole.
+    """
     df, ent = segmented_parse(raw, pos, keep, cfg)
-    df = clean_segmented(df, ent)
+    df = clean_segmented(df, ent, fallback)
     return df.select(F.col(pos), *[F.col(k) for k in keep], *CLEAN_COLUMNS)
 
 
