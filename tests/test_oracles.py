@@ -114,3 +114,13 @@ def test_feature_vectors_match_one_hot_slots(spark, small):
     levels = onehot.groupby("feature")["level"].apply(lambda s: sorted(set(s)))
     for r in onehot.head(300).itertuples():
         assert levels[r.feature].index(r.level) == r.slot
+
+
+def test_uploaded_batches_match_brute_force(spark, small):
+    loaded = upload_jobs.load_credit_csv(spark, small, report=False).toPandas()
+    loaded["_c0"] = loaded["file_id"] * (1 << 32) + loaded["line_no"]
+    expected = brute_force.clean(loaded.astype(object).where(loaded.notna(), None))
+    got = upload_jobs.clean_uploaded_batches(spark, small).toPandas()
+    got["_c0"] = got["file_id"] * (1 << 32) + got["line_no"]
+    cols = ["_c0", *[c for c in got.columns if c not in ("_c0", "file_id", "line_no")]]
+    assert compare.mismatches(got[cols], expected[cols].astype(object)) == []
