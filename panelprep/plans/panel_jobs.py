@@ -201,19 +201,19 @@ FILL_COUNT_COLUMNS = [c for c in C.CLEAN_COLUMNS if c in C.RAW_COLUMNS and c not
 def cleaning_fill_counts(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """Per cleaned column: cells missing before, filled, changed, missing after.
 
-    The raw readings ride along through the clean (no join back), so the
-    comparison is one aggregate over the cleaned rows.
+    The raw readings are a narrow projection of the panel joined to the
+    cleaned rows by the row position, then one aggregate counts all
+    columns.  Each reading is null exactly when the raw cell counts as
+    missing (null or invalid).
     """
     raw = panel(spark, folder)
     readings = _raw_readings()
-    # one carried value per column: the plain reading, null exactly when the
-    # raw cell counts as missing (null or invalid)
     extra = {}
     for c in FILL_COUNT_COLUMNS:
         plain, invalid = readings[c]
         extra[f"plain__{c}"] = F.when(F.col(c).isNotNull() & ~F.coalesce(invalid, F.lit(False)), plain)
-    with_raw = raw.select("*", *[v.alias(k) for k, v in extra.items()])
-    clean = C.clean_panel(with_raw, POS, tuple(extra), cfg)
+    side = raw.select(POS, *[v.alias(k) for k, v in extra.items()])
+    clean = C.clean_panel(raw, POS, (), cfg).join(side, POS)
     aggs = []
     for c in FILL_COUNT_COLUMNS:
         plain, after = F.col(f"plain__{c}"), F.col(c)
