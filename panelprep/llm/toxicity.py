@@ -29,7 +29,7 @@ EXCEPTIONS = ("trash can", "trash bin", "pond scum", "clown fish", "sore loser c
 #: Digits and signs written for letters.
 SUBSTITUTES = dict(zip(b"013457@$", b"oieastas"))
 #: Cyrillic and Greek letters that look like Latin ones.
-HOMOGLYPHS = {"а": "a", "с": "c", "е": "e", "і": "i", "ј": "j", "о": "o", "р": "p", "ѕ": "s", "х": "x", "у": "y", "α": "a", "ε": "e", "ι": "i", "ο": "o", "ρ": "p", "υ": "u", "ν": "v", "А": "a", "В": "b", "С": "c", "Е": "e", "Н": "h", "І": "i", "К": "k", "М": "m", "О": "o", "Р": "p", "Т": "t", "Х": "x", "Α": "a", "Β": "b", "Ε": "e", "Ι": "i", "Κ": "k", "Μ": "m", "Ν": "n", "Ο": "o", "Ρ": "p", "Τ": "t", "Χ": "x"}
+HOMOGLYPHS = {"а": "a", "с": "c", "е": "e", "і": "i", "ј": "j", "о": "o", "р": "p", "ѕ": "s", "х": "x", "у": "y", "α": "a", "ε": "e", "ι": "i", "ο": "o", "ρ": "p", "υ": "u", "ν": "v", "А": "a", "В": "b", "С": "c", "Е": "e", "Н": "h", "І": "i", "К": "k", "М": "m", "О": "o", "Р": "p", "Т": "t", "Х": "x", "Ѕ": "s", "Ј": "j", "Α": "a", "Β": "b", "Ε": "e", "Ι": "i", "Κ": "k", "Μ": "m", "Ν": "n", "Ο": "o", "Ρ": "p", "Τ": "t", "Χ": "x"}
 LOOK_ALIKE = re.compile("|".join(HOMOGLYPHS).encode())
 LATIN = {k.encode(): v.encode() for k, v in HOMOGLYPHS.items()}
 #: By byte: letters in lower case, substitutes as letters, other ASCII as a space.
