@@ -5,14 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelprep.llm.tables import new_folder, read_table, written
+from panelprep.llm.tables import joined, new_folder, read_table, written
 
 MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
 #: Payloads from this size on are stored once; later copies refer to the first.
 REVISIT_BYTES = 1000
-#: Repeated payloads up to which their table goes to every task; beyond, pages are shuffled to it.
-BROADCAST_ROWS = 100_000
 
 
 def header(name: str, value: Column) -> Column:
@@ -30,8 +28,8 @@ def write_archives(df: DataFrame, path: str, key: str = "page_id", url: str = "u
     body = F.coalesce(F.col(payload).cast("string"), F.lit(""))
     df = df.select(F.col(key).alias("id"), F.col(url).alias("url"), body.alias("body")).withColumn("digest", F.sha1(F.col("body").cast("binary")))
     # Only payloads that occur more than once are joined, so that the pages themselves need not move.
-    copies = written(df.where(F.octet_length("body") >= least).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "copies")
-    df = df.join(F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies, "digest", "left")
+    copies = df.where(F.octet_length("body") >= least).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    df = joined(df, copies, "digest", "left")
     size = F.octet_length("body")
     revisit = (size >= least) & (F.col("first") != F.col("id"))
     stored = F.when(revisit, "").otherwise(F.col("body"))

@@ -97,6 +97,17 @@ def linked(parts: DataFrame, scope: int) -> DataFrame:
     return own.where(F.col("k") >= len(BASE)).join(near, ["_id", "cell"]).where(whole).select("_id", "k", "role", "start", "end")
 
 
+def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
+    """``text`` with each stretch that ``secrets`` cover replaced by ``mark``; spans may overlap."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def add(acc: Column, s: Column) -> Column:
+        before = F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(s["start"] >= acc["at"], before).otherwise(acc["out"]).alias("out"))
+
+    return F.aggregate(secrets, start, add, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+
+
 def written_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

@@ -76,10 +76,10 @@ class Shingler:
                 own = np.sort(runs[a : b - k + 1])
                 yield own[np.concatenate(([True], own[1:] != own[:-1]))]
             elif b > a:
-                one = np.uint64(b - a)
+                one = np.array([b - a], dtype=np.uint64)
                 for w in words[a:b]:
-                    one = mixed(np.array([one * np.uint64(3) ^ w]))[0]
-                yield np.array([one], dtype=np.uint64)
+                    one = mixed(one * np.uint64(3) ^ w)
+                yield one
             else:
                 yield np.zeros(0, dtype=np.uint64)
 

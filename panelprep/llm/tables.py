@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from panelprep.operators.stage import ensure_checkpoint_dir
 
+#: Rows of a joined table that are sent to all tasks at most.
+BROADCAST_ROWS = 500_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -30,6 +33,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined(df: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame:
+    """``df`` joined with ``small``, which goes to every task if it has few rows.
+
+    With more than ``BROADCAST_ROWS``, both sides are shuffled instead.
+    """
+    small = written(small, "joined")
+    return df.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, key, how)
+
+
 def text_of(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -1,6 +1,8 @@
 import re
 
-from panelprep.llm.secrets import find_secrets
+from pyspark.sql import functions as F
+
+from panelprep.llm.secrets import find_secrets, redacted
 
 KEY = "aB3" * 12  # an invented key of mixed letters and digits
 TEXTS = {
@@ -35,3 +37,10 @@ def test_strong_and_linked_spans(spark):
         weak[r.id] = {s[0] for s in spans} - {"assign", "access", "hex"}
     assert {i: w for i, w in weak.items() if w} == {3: {"user", "key"}, 6: {"user", "key", "host"}}
     assert find_secrets(df.limit(0)).count() == 0
+
+
+def test_redaction_covers_overlapping_spans(spark):
+    text = "é token=" + "0a" * 15 + " b AKIA" + "X" * 16  # invented keys
+    df = spark.createDataFrame([(1, text), (2, "none"), (3, None)], "id long, text string")
+    found = find_secrets(df).join(df, "id").select("id", redacted(F.col("text"), F.col("secrets")).alias("out"))
+    assert {r.id: r.out for r in found.collect()} == {1: "é [SECRET] b [SECRET]", 2: "none", 3: None}
