@@ -70,8 +70,25 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(total).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles each of 256 hash ranges holds, 255 at most."""
+    return np.minimum(np.bincount(shingles >> np.uint64(56), minlength=256), 255).astype(np.uint8).tobytes()
+
+
+def packed(shingles: np.ndarray) -> bytes:
+    """The hashes' upper 40 bits, enough to compare two sets."""
+    return (shingles >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    parts = np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(-1, 5)
+    out = np.zeros((len(parts), 8), dtype=np.uint8)
+    out[:, :5] = parts
+    return out.view(np.uint64)[:, 0]
+
+
 def profiles(df: DataFrame, width: int) -> DataFrame:
-    """``id``, ``size`` and ``set_id`` of each text's set; ``common`` lists shingles that several sets hold."""
+    """``id``, ``size``, ``set_id`` and ``sketch`` of each text's set; ``common`` lists shingles that several sets hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make, waiting, seen, held = Shingler(width), [], set(), 0
@@ -80,14 +97,15 @@ def profiles(df: DataFrame, width: int) -> DataFrame:
             values, counts = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *waiting]), return_counts=True)
             return values[counts > 1].view(np.int64), counts[counts > 1]
 
-        def rows(ids: pa.Array, sizes: list, sets: list, found: tuple) -> pa.RecordBatch:
+        def rows(ids: pa.Array, sizes: list, sets: list, sketches: list, found: tuple) -> pa.RecordBatch:
             lists = [pa.array([None] * (len(ids) - 1) + [x.tolist()], pa.list_(pa.int64())) if len(ids) else pa.array([], pa.list_(pa.int64())) for x in found]
-            return pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int32()), pa.array(sets, pa.int64()), *lists], ["id", "size", "set_id", "common", "counts"])
+            return pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int32()), pa.array(sets, pa.int64()), pa.array(sketches, pa.binary()), *lists], ["id", "size", "set_id", "sketch", "common", "counts"])
 
         nothing = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         for batch in batches:
-            sizes, sets = [], []
+            sizes, sets, sketches = [], [], []
             for own in make.sets(batch.column(1)):
+                sketches.append(sketch(own))
                 sizes.append(len(own))
                 sets.append(set_id(own))
                 if len(own) and sets[-1] not in seen:
@@ -95,16 +113,16 @@ def profiles(df: DataFrame, width: int) -> DataFrame:
                     waiting.append(own)
                     held += len(own)
             if held >= COUNTED:
-                yield rows(batch.column(0), sizes, sets, common())
+                yield rows(batch.column(0), sizes, sets, sketches, common())
                 waiting, seen, held = [], set(), 0
             else:
-                yield rows(batch.column(0), sizes, sets, nothing)
+                yield rows(batch.column(0), sizes, sets, sketches, nothing)
         if waiting:
             # A row without a document carries the last counts.
-            yield rows(pa.array([None], batch.column(0).type), [0], [0], common())
+            yield rows(pa.array([None], batch.column(0).type), [0], [0], [None], common())
 
     kind = df.schema["id"].dataType.simpleString()
-    return df.mapInArrow(run, f"id {kind}, size int, set_id long, common array<long>, counts array<long>")
+    return df.mapInArrow(run, f"id {kind}, size int, set_id long, sketch binary, common array<long>, counts array<long>")
 
 
 def postings(df: DataFrame, width: int, rule: Rule, light: int, common: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -178,9 +196,23 @@ def can_be_similar(rule: Rule, size, at, size2, at2):
 
 
 def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, rule: Rule) -> DataFrame:
-    """Those pairs ``a``, ``b`` of set ids whose sets are similar."""
-    pairs = written(pairs, "pairs")
-    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(classes, "set_id")
+    """Those pairs ``a``, ``b`` of set ids whose sets are similar.
+
+    Sketches rule most others out before whole sets are made and moved.
+    """
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, 256).astype(np.int16) for c in ("x", "y"))
+            size = batch.column("sizes").to_numpy()
+            # Every shingle by which two counts differ lies in one of the sets only.
+            apart = np.abs(x - y).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= size - 2 * rule.overlap(size, 0)))
+
+    known = classes.select("set_id", "size", "sketch")
+    near = pairs.join(known.toDF("a", "n", "x"), "a").join(known.toDF("b", "m", "y"), "b").select("a", "b", (F.col("n") + F.col("m")).cast("long").alias("sizes"), "x", "y")
+    pairs = written(near.mapInArrow(close, "a long, b long"), "pairs")
+    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(classes.select("set_id", "id"), "set_id")
     place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     bits = ids.select((place + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
     # Buckets are numbered from 1 and the bits of positive numbers from 0.
@@ -195,13 +227,13 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
             p = batch.column(2).to_numpy()
             texts = batch.column(1).filter(pa.array((wanted[p >> 3] >> (p & 7).astype(np.uint8)) & 1 == 1))
             own = [s for s in make.sets(texts) if len(s)]
-            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in own], pa.int64()), pa.array([s.tobytes() for s in own], pa.binary())], ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in own], pa.int64()), pa.array([packed(s) for s in own], pa.binary())], ["set_id", "shingles"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+                x, y = (unpacked(v) for v in (x, y))
                 both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep.append(100 * both >= rule.percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -258,7 +290,8 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     df = df.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     found = written(profiles(df, width), "profiles")
     documents = found.where("id is not null").select("id", "size", "set_id")
-    classes = written(documents.where("size > 0").groupBy("set_id").agg(F.min("id").alias("id")), "classes")
+    sets = found.where("id is not null and size > 0").groupBy("set_id")
+    classes = written(sets.agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "classes")
 
     total = documents.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("shingles")).first()
     common = found.where("size(common) > 0").select(F.explode(F.arrays_zip("common", "counts")).alias("c")).groupBy("c.common").agg(F.sum("c.counts").alias("n"))
@@ -285,7 +318,7 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     rest = remaining_pairs(members, groups, rule).join(stars, ["a", "b"], "left_anti")
     groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(rest, df, classes, width, rule)))
 
-    named = classes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    named = classes.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = named.groupBy("root").agg(F.min("id").alias("component_id"))
     named = named.join(names, "root").select("set_id", "component_id")
     # Documents without shingles get a key of their own, so that they don't meet in one task.
