@@ -13,7 +13,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelprep.llm.components import connected
@@ -29,6 +29,8 @@ COMMON_SHARE = 2000
 LIGHT_MOST = 12
 #: Documents of one inverted list that are compared at a time.
 LIST_BLOCK = 2000
+#: Share of the remaining pairs that is compared before the rest.
+ONE_IN = 16
 #: Bits of the filter that picks the documents whose sets are compared.
 FILTER_BITS = 1 << 26
 
@@ -174,19 +176,31 @@ def postings(df: DataFrame, width: int, rule: Rule, light: int, common: np.ndarr
 
 
 def beside_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and set, those whose key has an earlier set, beside that key's first row."""
+    """Of rows sorted by key and set, those whose key has an earlier set, beside that key's first row.
+
+    ``opens`` marks the first of them for each key.
+    """
     names = ["key", "set_id", "size", "at"]
-    last = None
+    first, last, opened = None, None, None
     for batch in batches:
         now = [batch.column(n).to_numpy() for n in names]
-        if last is not None:
-            now = [np.concatenate(([a], b)) for a, b in zip(last, now)]
+        if not len(now[0]):
+            continue
+        if first is not None:
+            now = [np.concatenate(([a, b], c)) for a, b, c in zip(first, last, now)]
         new = np.concatenate(([True], now[0][1:] != now[0][:-1]))
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        other = np.flatnonzero(now[1] != now[1][first])
-        last = [x[first[-1]] for x in now] if len(first) else last
+        begin = np.flatnonzero(new)[np.cumsum(new) - 1]
+        again = ~new & np.concatenate(([False], now[1][1:] == now[1][:-1]))
+        other = np.flatnonzero((now[1] != now[1][begin]) & ~again)
+        if first is not None:
+            other = other[other > 1]  # the row before was given already
+        first, last = [x[begin[-1]] for x in now], [x[-1] for x in now]
         if len(other):
-            yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in now] + [pa.array(x[first[other]]) for x in now[1:]], [*names, "first_id", "first_size", "first_at"])
+            keys = now[0][other]
+            opens = np.concatenate(([keys[0] != opened if opened is not None else True], keys[1:] != keys[:-1]))
+            opened = keys[-1]
+            columns = [x[other] for x in now] + [x[begin[other]] for x in now[1:]] + [opens]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [*names, "first_id", "first_size", "first_at", "opens"])
 
 
 def can_be_similar(rule: Rule, size, at, size2, at2):
@@ -244,17 +258,17 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
     return written(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct(), "links")
 
 
-def remaining_pairs(lists: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
-    """Pairs that share a list but not yet a group.
+def remaining_pairs(lists: DataFrame, groups: DataFrame, rule: Rule, one_in: int = 1) -> DataFrame:
+    """Pairs that share a list but not yet a group; ``one_in`` of them, chosen by hash, or all.
 
     ``lists`` has one row for each set in a list.  Lists whose sets are all in
     one group are done.  The others are compared in blocks, so that no task
     holds a long one.
     """
     lists = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    open_lists = lists.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high")
-    blocks = F.ceil(F.col("n") / LIST_BLOCK).cast("int")
-    rows = lists.join(open_lists.select("key", blocks.alias("blocks")), "key").withColumn("own", F.pmod("set_id", "blocks").cast("int"))
+    whole = Window.partitionBy("key")
+    rows = lists.select("*", F.min("root").over(whole).alias("low"), F.max("root").over(whole).alias("high"), F.count("*").over(whole).alias("n")).where("low < high")
+    rows = rows.withColumn("blocks", F.ceil(F.col("n") / LIST_BLOCK).cast("int")).withColumn("own", F.pmod("set_id", "blocks").cast("int"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     member = F.struct("set_id", "size", "at", "root", "own")
     rows = rows.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(F.collect_list(member).alias("list"))
@@ -262,6 +276,7 @@ def remaining_pairs(lists: DataFrame, groups: DataFrame, rule: Rule) -> DataFram
     def partners(x):
         fits = lambda y: (
             (x["root"] != y["root"])
+            & (F.lit(True) if one_in == 1 else F.pmod(F.xxhash64(x["set_id"].bitwiseXOR(y["set_id"])), F.lit(one_in)) == 0)
             & F.when(F.col("i") == F.col("j"), x["set_id"] < y["set_id"]).otherwise(x["own"] < y["own"])
             & can_be_similar(rule, x["size"], x["at"], y["size"], y["at"])
         )
@@ -301,11 +316,11 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     light = rule.border(1 + float((counts.astype(float) ** 2).sum()) / max(1, total.shingles))
 
     meet = postings(df, width, rule, light, values, counts)
-    meet = meet.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(beside_first, "key long, set_id long, size int, at int, first_id long, first_size int, first_at int")
+    meet = meet.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(beside_first, "key long, set_id long, size int, at int, first_id long, first_size int, first_at int, opens boolean")
     meet = written(meet, "meetings")
     # Sets with a subset in common are similar, if one of them has the smaller of both sizes.
     subsets = meet.where("at < 0")
-    rows = subsets.select("key", "set_id", "size", "at").union(subsets.select("key", "first_id", "first_size", "first_at"))
+    rows = subsets.select("key", "set_id", "size", "at").union(subsets.where("opens").select("key", "first_id", "first_size", "first_at"))
     centers = rows.where("size = -at").groupBy("key").agg(F.min("set_id").alias("b"))
     light_links = rows.join(centers, "key").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
 
@@ -314,9 +329,11 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     stars = lists.where(fits).select(F.col("first_id").alias("a"), F.col("set_id").alias("b")).distinct()
     links = light_links.union(compared(stars, df, classes, width, rule))
     groups = connected(links)
-    members = lists.select("key", "set_id", "size", "at").union(lists.select("key", "first_id", "first_size", "first_at")).distinct()
-    rest = remaining_pairs(members, groups, rule).join(stars, ["a", "b"], "left_anti")
-    groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(rest, df, classes, width, rule)))
+    members = lists.select("key", "set_id", "size", "at").union(lists.where("opens").select("key", "first_id", "first_size", "first_at"))
+    # Most that still belongs together shows in a few of the pairs; then all that are left follow.
+    for one_in in (ONE_IN, 1):
+        rest = remaining_pairs(members, groups, rule, one_in).join(stars, ["a", "b"], "left_anti")
+        groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(rest, df, classes, width, rule)))
 
     named = classes.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = named.groupBy("root").agg(F.min("id").alias("component_id"))
