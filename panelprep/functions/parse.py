@@ -89,7 +89,8 @@ def parse_dirty_number(c: Column | str, junk: str = "_") -> Column:
 
 def to_long(x: Column) -> Column:
     """Truncate a double toward zero; null outside the long range."""
-    return x.try_cast("long")
+    # As a double the largest long rounds up to 2**63, which the cast would take.
+    return F.when(x < F.lit(2.0**63), x.try_cast("long"))
 
 
 def in_range(x: Column, lo=None, hi=None, lo_open: bool = False, hi_open: bool = False) -> Column:
