@@ -29,8 +29,6 @@ COMMON_SHARE = 2000
 LIGHT_MOST = 12
 #: Documents of one inverted list that are compared at a time.
 LIST_BLOCK = 2000
-#: Share of the remaining pairs that is compared before the rest.
-ONE_IN = 16
 #: Bits of the filter that picks the documents whose sets are compared.
 FILTER_BITS = 1 << 26
 
@@ -258,8 +256,8 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
     return written(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct(), "links")
 
 
-def remaining_pairs(lists: DataFrame, groups: DataFrame, rule: Rule, one_in: int = 1) -> DataFrame:
-    """Pairs that share a list but not yet a group; ``one_in`` of them, chosen by hash, or all.
+def remaining_pairs(lists: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
+    """Pairs that share a list but not yet a group.
 
     ``lists`` has one row for each set in a list.  Lists whose sets are all in
     one group are done.  The others are compared in blocks, so that no task
@@ -276,7 +274,6 @@ def remaining_pairs(lists: DataFrame, groups: DataFrame, rule: Rule, one_in: int
     def partners(x):
         fits = lambda y: (
             (x["root"] != y["root"])
-            & (F.lit(True) if one_in == 1 else F.pmod(F.xxhash64(x["set_id"].bitwiseXOR(y["set_id"])), F.lit(one_in)) == 0)
             & F.when(F.col("i") == F.col("j"), x["set_id"] < y["set_id"]).otherwise(x["own"] < y["own"])
             & can_be_similar(rule, x["size"], x["at"], y["size"], y["at"])
         )
@@ -298,8 +295,8 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     Equal sets are one from the start.  In each inverted list all sets are
     first compared with one of them, which ties most groups of copies
     together; then whatever shares a list but no group yet is compared in
-    full.  So a group of n copies costs about n comparisons, not n squared,
-    and no link between different groups is lost.
+    full.  So a group of n copies costs about n comparisons while most resemble
+    the first; the rest meet all others, and no link is lost.
     """
     rule = Rule(percent)
     df = df.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
@@ -330,10 +327,8 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     links = light_links.union(compared(stars, df, classes, width, rule))
     groups = connected(links)
     members = lists.select("key", "set_id", "size", "at").union(lists.where("opens").select("key", "first_id", "first_size", "first_at"))
-    # Most that still belongs together shows in a few of the pairs; then all that are left follow.
-    for one_in in (ONE_IN, 1):
-        rest = remaining_pairs(members, groups, rule, one_in).join(stars, ["a", "b"], "left_anti")
-        groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(rest, df, classes, width, rule)))
+    rest = remaining_pairs(members, groups, rule).join(stars, ["a", "b"], "left_anti")
+    groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(rest, df, classes, width, rule)))
 
     named = classes.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = named.groupBy("root").agg(F.min("id").alias("component_id"))
