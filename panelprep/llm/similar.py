@@ -75,6 +75,24 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount(shingles >> np.uint64(56), minlength=256), 255).astype(np.uint8).tobytes()
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """Bits for two to four hash ranges a shingle, set where a range holds an odd number of shingles."""
+    ranges = max(8, 2 << len(shingles).bit_length())
+    held = np.bincount((shingles & np.uint64(ranges - 1)).astype(np.int64), minlength=ranges)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_apart(x: bytes, y: bytes) -> int:
+    """So many shingles at least lie in one of two sets only, by their parities."""
+    x, y = sorted((x, y), key=len)
+    own, other, bits = int.from_bytes(x, "little"), int.from_bytes(y, "little"), 8 * len(y)
+    while bits > 8 * len(x):
+        # The upper half of the ranges falls onto the lower one.
+        bits //= 2
+        other = (other >> bits) ^ (other & ((1 << bits) - 1))
+    return (own ^ other).bit_count()
+
+
 def packed(shingles: np.ndarray) -> bytes:
     """The hashes' upper 40 bits, enough to compare two sets."""
     return (shingles >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
@@ -210,7 +228,8 @@ def can_be_similar(rule: Rule, size, at, size2, at2):
 def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, rule: Rule) -> DataFrame:
     """Those pairs ``a``, ``b`` of set ids whose sets are similar.
 
-    Sketches rule most others out before whole sets are made and moved.
+    Sketches rule most others out before whole sets are made, and parities,
+    which grow with the sets, most of the rest before those are moved.
     """
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +258,15 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
             p = batch.column(2).to_numpy()
             texts = batch.column(1).filter(pa.array((wanted[p >> 3] >> (p & 7).astype(np.uint8)) & 1 == 1))
             own = [s for s in make.sets(texts) if len(s)]
-            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in own], pa.int64()), pa.array([packed(s) for s in own], pa.binary())], ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_id(s) for s in own], pa.int64()), pa.array([len(s) for s in own], pa.int64()), pa.array([parities(s) for s in own], pa.binary()), pa.array([packed(s) for s in own], pa.binary())],
+                ["set_id", "size", "parities", "shingles"],
+            )
+
+    def closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("x", "y", "sizes")))
+            yield batch.select(["a", "b"]).filter(pa.array([least_apart(x, y) <= n - 2 * rule.overlap(n, 0) for x, y, n in rows], pa.bool_()))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +277,10 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
                 keep.append(100 * both >= rule.percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    found = written(df.select("id", "text", place).mapInArrow(sets, "set_id long, shingles binary"), "sets")
+    found = written(df.select("id", "text", place).mapInArrow(sets, "set_id long, size long, parities binary, shingles binary"), "sets")
+    known = found.select("set_id", "size", "parities")
+    near = pairs.join(known.toDF("b", "m", "y"), "b").join(known.toDF("a", "n", "x"), "a").select("a", "b", (F.col("n") + F.col("m")).alias("sizes"), "x", "y")
+    pairs = near.mapInArrow(closer, "a long, b long")
     both = pairs.join(found.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
     both = both.join(found.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
     return written(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct(), "links")

@@ -1,9 +1,11 @@
 import random
 import re
 
+import numpy as np
+
 from panelprep.llm import similar
 from panelprep.llm.components import connected
-from panelprep.llm.similar import Rule, group_similar
+from panelprep.llm.similar import Rule, group_similar, least_apart, parities
 
 
 def shingles(text):
@@ -63,6 +65,17 @@ def test_short_lists_and_blocks(spark, monkeypatch):
     check(spark, corpus(2))
 
 
+def test_parities_never_rule_out_a_similar_pair():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 7, 8, 100, 3000):
+        for other in (size, size + size // 4, 3 * size):
+            pool = rng.integers(0, 2**63, size + other, dtype=np.uint64)
+            for shared in (0, size // 2, size):
+                x, y = np.sort(pool[:size]), np.sort(pool[size - shared : size - shared + other])
+                apart = len(np.setxor1d(x, y))
+                assert least_apart(parities(x), parities(y)) == least_apart(parities(y), parities(x)) <= apart
+
+
 def test_empty_table(spark):
     assert group_similar(spark.createDataFrame([], "k long, t string"), "k", "t").count() == 0
 
