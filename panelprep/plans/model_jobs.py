@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,15 +64,16 @@ def approx_train_test_split(spark: SparkSession, folder: str, seed: int = SEED,
 # ---------------------------------------------------------------------------
 
 
-def clean_table(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
-    """The cleaned panel, materialized: fitting encoders and building
-    features both read it, and it should be computed once."""
-    return checkpoint(clean_with_order(spark, folder, cfg))
+def clean_table(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """``columns`` of the cleaned panel, materialized: fitting encoders and
+    building features both read it, and it should be computed once.  Repairs
+    of columns left out are not run."""
+    return checkpoint(clean_with_order(spark, folder, cfg).select(*columns))
 
 
 def min_max_scale_columns(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """The seven numeric model columns scaled to [0, 1] over the table."""
-    clean = clean_table(spark, folder, cfg)
+    clean = clean_table(spark, folder, cfg, [POS, *SCALED])
     return FT.with_min_max_scaled(clean, SCALED).select(POS, *SCALED)
 
 
@@ -82,7 +84,7 @@ def _slots(clean: DataFrame, fit: DataFrame | None = None) -> DataFrame:
 
 def one_hot_categories(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """Per row and categorical column: level, encoded name, slot, level count."""
-    clean = clean_table(spark, folder, cfg)
+    clean = clean_table(spark, folder, cfg, [POS, *CATEGORICAL])
     filled = FT.filled_categories(CATEGORICAL)
     slotted = _slots(clean.withColumns({f"_lvl_{c}": filled[c] for c in CATEGORICAL}))
     items = [
@@ -112,7 +114,8 @@ def featurize(clean: DataFrame, fit: DataFrame | None = None, continuous: bool =
 
 def assemble_feature_vectors(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """Model input per record: concatenated one-hot blocks and the label."""
-    return featurize(clean_table(spark, folder, cfg)).select(POS, "ID", "features", "label_index")
+    clean = clean_table(spark, folder, cfg, [POS, "ID", "Credit_Score", *CATEGORICAL])
+    return featurize(clean).select(POS, "ID", "features", "label_index")
 
 
 # ---------------------------------------------------------------------------

@@ -120,13 +120,16 @@ def largest_customers(spark: SparkSession, folder: str, top: int = 20, cfg: Scal
 
     One row per reported code, largest first: Customer_ID, n_rows,
     share (of all panel rows), n_ids (distinct record IDs), and hot and
-    n_segments, how the repairs would split it under ``cfg``.  Counts are a
-    partial aggregate; only the top rows reach the driver.
+    n_segments, how the repairs would split it under ``cfg``.  Record IDs
+    are counted for the reported codes alone.
     """
     df = panel(spark, folder)
     total = df.agg(F.count(F.lit(1)).alias("_total"))
-    sizes = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("ID").alias("_ids"))
-    ranked = sizes.orderBy(F.desc("n_rows"), KEY).limit(top).crossJoin(F.broadcast(total))
+    sizes = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows"))
+    largest = sizes.orderBy(F.desc("n_rows"), KEY).limit(top)
+    same = F.col(KEY).eqNullSafe(F.col("_key"))
+    ids = df.join(F.broadcast(largest.select(F.col(KEY).alias("_key"))), same).groupBy("_key").agg(F.countDistinct("ID").alias("_ids"))
+    ranked = largest.join(F.broadcast(ids), same).crossJoin(F.broadcast(total)).orderBy(F.desc("n_rows"), KEY)
     hot = F.col("n_rows") > cfg.hot_rows
     segments = F.when(hot, F.least(F.lit(cfg.max_segments), F.ceil(F.col("n_rows") / cfg.chunk_rows))).otherwise(F.lit(1))
     return ranked.select(

@@ -95,6 +95,7 @@ def test_largest_customers_match_counts(spark, small):
     counts = raw.groupby("Customer_ID").size().sort_values(ascending=False)
     got = panel_jobs.largest_customers(spark, small, top=5).toPandas()
     assert got["n_rows"].tolist() == counts.head(5).tolist()
+    assert got["n_ids"].tolist() == [raw.loc[raw["Customer_ID"] == c, "ID"].nunique() for c in got["Customer_ID"]]
     assert got["share"].iloc[0] == pytest.approx(counts.iloc[0] / len(raw))
     assert not got["hot"].any()
 
