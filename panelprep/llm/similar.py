@@ -248,7 +248,7 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
     bits = ids.select((place + 1).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
     # Buckets are numbered from 1 and the bits of positive numbers from 0.
     wanted = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for r in bits.toLocalIterator():
+    for r in bits.collect():  # at most FILTER_BITS bits
         wanted[(r.bucket - 1) * 4096 :][:4096] = np.frombuffer(r.bits, dtype=np.uint8)
     shared = df.sparkSession.sparkContext.broadcast(wanted)
 
