@@ -18,6 +18,10 @@ therefore works on *segments*:
   exact medians by sketch bracketing) into tables with at most one row per
   hot entity, or per hot segment, and broadcast back.
 
+``by_size`` keeps ordinary and hot entities in tables of their own, so that
+statistics of hot entities are computed from their rows alone.  Each level of
+statistics first materializes those rows, so no level repeats the ones before.
+
 All results are exact; the only approximate step (the quantile sketch) is
 used to narrow the search and is verified by exact counts.
 """
@@ -99,36 +103,34 @@ def hot_keys(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT) -> DataF
     )
 
 
-def segment(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str = SEG) -> tuple[DataFrame, Entity]:
-    """Add the segment column and return the entity description.
-
-    The result is hash-partitioned on (keys, segment), the distribution every
-    later window and segment join needs, so row-level work placed after this
-    call runs at shuffle parallelism without another exchange.
-
-    The hot-key table (bounded by ``max_hot_keys``) is computed once and
-    held as a small local table.  With
-    no hot entity the plan is windows only.  Otherwise the hot rows are
-    materialized as well, so every later statistic of hot entities reads
-    them instead of the whole input.  The segment of a hot-entity row is a
-    monotone function of its order value, so each segment is a contiguous
-    run of the entity's rows.
+def by_size(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str = SEG) -> list[tuple[DataFrame, Entity]]:
+    """Rows of ordinary entities and, if there are any, those of hot ones.
+
+    Each table comes with its entity description, has the segment column and
+    is hash-partitioned on (keys, segment), the distribution every later
+    window and segment join needs, so row-level work placed after this call
+    runs at shuffle parallelism without another exchange.
+
+    The hot-key table (bounded by ``max_hot_keys``) is computed once and held
+    as a small local table.  The segment of a hot-entity row is a monotone
+    function of its order value, so each segment is a contiguous run of the
+    entity's rows.
     """
     keys = tuple(keys)
     present = _all_present(keys)
+    no_key = F.lit(-1) - F.col(pos).cast("long")
     # at most cfg.max_hot_keys summary rows (key, order range, segment count)
     found = hot_keys(df, keys, pos, cfg).drop("_hot_n")
     rows = found.collect()
     if not rows:
-        seg_value = F.when(~present, F.lit(-1) - F.col(pos).cast("long")).otherwise(F.lit(0).cast("long"))
-        out = df.withColumn(seg, seg_value).withColumn(HOT, F.lit(False))
-        return out.repartition(*keys, seg), Entity(keys, pos, cfg, seg, False)
+        out = df.withColumn(seg, F.when(~present, no_key).otherwise(F.lit(0).cast("long"))).withColumn(HOT, F.lit(False))
+        return [(out.repartition(*keys, seg), Entity(keys, pos, cfg, seg, False))]
     hot = df.sparkSession.createDataFrame(rows, found.schema)
     joined = df.join(F.broadcast(hot), list(keys), "left")
     span = (F.col("_hot_hi") - F.col("_hot_lo") + F.lit(1)).cast("double") / F.col("_hot_nseg")
     offset = (F.col(pos) - F.col("_hot_lo")).cast("double")
     seg_value = (
-        F.when(~present, F.lit(-1) - F.col(pos).cast("long"))
+        F.when(~present, no_key)
         .when(F.col("_hot_nseg").isNull(), F.lit(0).cast("long"))
         .otherwise(F.least(F.col("_hot_nseg"), F.lit(1) + F.floor(offset / span)).cast("long"))
     )
@@ -137,9 +139,26 @@ def segment(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str
         .withColumn(HOT, F.col("_hot_nseg").isNotNull())
         .drop("_hot_lo", "_hot_hi", "_hot_nseg")
     )
-    hot_part = checkpoint(out.where(F.col(HOT)))
-    out = out.where(~F.col(HOT)).unionByName(hot_part)
-    return out.repartition(*keys, seg), Entity(keys, pos, cfg, seg, True)
+    return [
+        (out.where(F.col(HOT) == is_hot).repartition(*keys, seg), Entity(keys, pos, cfg, seg, is_hot))
+        for is_hot in (False, True)
+    ]
+
+
+def segment(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str = SEG) -> tuple[DataFrame, Entity]:
+    """All rows in one table with the segment column, and its entity description.
+
+    With hot entities, statistics on this table materialize all of its rows;
+    ``by_size`` spares the ordinary ones that.
+    """
+    parts = by_size(df, keys, pos, cfg, seg)
+    rows = reduce(DataFrame.unionByName, [part for part, _ in parts])
+    return (rows.repartition(*keys, seg) if len(parts) > 1 else rows), parts[-1][1]
+
+
+def settled(df: DataFrame, ent: Entity) -> DataFrame:
+    """``df``, materialized if hot entities are about to be read apart from their rows."""
+    return checkpoint(df) if ent.has_hot else df
 
 
 # ---------------------------------------------------------------------------
@@ -267,14 +286,15 @@ def with_group_stats(
     medians = medians or {}
     win = {n: a.over(ent.group) for n, a in aggs.items()}
     win.update({n: F.median(c).over(ent.group) for n, c in medians.items()})
-    df = df.withColumns(win)
+    rows = settled(df, ent)
+    df = rows.withColumns(win)
     if not ent.has_hot:
         return df
     hot = None
     if aggs:
-        hot = ent.hot_rows(df).groupBy(*ent.keys).agg(*[a.alias(n) for n, a in aggs.items()])
+        hot = ent.hot_rows(rows).groupBy(*ent.keys).agg(*[a.alias(n) for n, a in aggs.items()])
     if medians:
-        hm = hot_medians(df, ent, medians)
+        hm = hot_medians(rows, ent, medians)
         hot = hm if hot is None else hot.join(hm, list(ent.keys), "full")
     if hot is None:
         return df
@@ -292,7 +312,7 @@ def with_mode_stats(df: DataFrame, ent: Entity, value: Column, prefix: str, nume
     """
     v = f"_{prefix}_v"
     cnt, top = f"_{prefix}_cnt", f"_{prefix}_top"
-    df = df.withColumn(v, value)
+    df = settled(df.withColumn(v, value), ent)
     df = df.withColumn(cnt, F.count(F.col(v)).over(ent.sub(F.col(v))))
     df = df.withColumn(top, F.max(F.when(F.col(v).isNotNull(), F.col(cnt))).over(ent.group))
     is_mode = F.col(v).isNotNull() & (F.col(cnt) == F.col(top))
@@ -339,7 +359,7 @@ def fill_forward_backward(df: DataFrame, ent: Entity, cols: dict[str, Column]) -
     past = ent.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ent.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tmp = {n: f"_ff_{n}" for n in cols}
-    df = df.withColumns({tmp[n]: c for n, c in cols.items()})
+    df = settled(df.withColumns({tmp[n]: c for n, c in cols.items()}), ent)
     df = df.withColumns(
         {
             f"_ffl_{n}": F.last(tmp[n], True).over(past)
@@ -381,7 +401,7 @@ def fill_forward_backward(df: DataFrame, ent: Entity, cols: dict[str, Column]) -
 
 def with_positions(df: DataFrame, ent: Entity, out: str = "_p") -> DataFrame:
     """1-based position of each row within its entity, in order."""
-    df = df.withColumn(out, F.row_number().over(ent.ordered).cast("long"))
+    df = settled(df, ent).withColumn(out, F.row_number().over(ent.ordered).cast("long"))
     if not ent.has_hot:
         return df
     keys = list(ent.keys)

@@ -13,6 +13,9 @@ by ``panelprep.operators.entity``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,13 +39,16 @@ from panelprep.operators.entity import (
     HOT,
     SEG,
     Entity,
+    by_size,
     fill_forward_backward,
     segment,
+    settled,
     with_group_stats,
     with_mode_stats,
     with_positions,
 )
 from panelprep.operators.robust import fallback_row, mask_where, relative_deviation, robust_columns, with_robust_scores
+from panelprep.operators.stage import checkpoint
 
 # The 28 panel columns of a raw export, in export order.
 RAW_COLUMNS = [
@@ -246,6 +252,7 @@ def with_sub_min_mode(df: DataFrame, ent: Entity, sub: str, value: str, out: str
     """
     v, s = F.col(value), F.col(sub)
     if ent.has_hot:
+        df = settled(df, ent)
         keys = list(ent.keys)
         counts = (
             ent.hot_rows(df)
@@ -281,6 +288,7 @@ def fill_within(df: DataFrame, ent: Entity, sub: str, value: str) -> DataFrame:
     if not ent.has_hot:
         return df.withColumn(value, local)
     keys = list(ent.keys)
+    df = settled(df, ent)
     df = df.withColumn("_fw_l", F.last(value, True).over(past))
     pos = F.col(ent.pos)
     nonnull_pos = F.when(F.col(value).isNotNull(), pos)
@@ -320,28 +328,20 @@ def repair_salary(df: DataFrame, ent: Entity) -> DataFrame:
 
 
 def with_mode_fills(df: DataFrame, ent: Entity) -> DataFrame:
-    """Mode-based fills: delayed payments, credit-limit change, min payment."""
-    df = with_mode_stats(df, ent, F.col("Num_of_Delayed_Payment"), "_dp")
-    df = with_mode_stats(df, ent, F.col("Changed_Credit_Limit"), "_cl")
-    df = with_group_stats(
-        df,
-        ent,
-        aggs={
-            "_pay_yes": F.count(F.when(F.col("Payment_of_Min_Amount") == 1, 1)),
-            "_pay_no": F.count(F.when(F.col("Payment_of_Min_Amount") == 0, 1)),
-        },
-    )
-    dp_fill = F.when(F.col("_dp_n_modes") == 1, F.col("_dp_min_mode")).otherwise(to_long(F.col("_dp_median_modes")).cast("double"))
-    cl_fill = F.when(F.col("_cl_n_modes") == 1, F.col("_cl_min_mode")).otherwise(F.col("_cl_mean_modes"))
-    pay_fill = F.when(F.col("_pay_yes") > F.col("_pay_no"), F.lit(1)).when(F.col("_pay_no") > 0, F.lit(0))
-    flag = F.coalesce(F.col("Payment_of_Min_Amount"), pay_fill)
-    df = df.withColumns(
-        {
-            "Num_of_Delayed_Payment": to_long(F.coalesce(F.col("Num_of_Delayed_Payment"), dp_fill)),
-            "Changed_Credit_Limit": F.coalesce(F.col("Changed_Credit_Limit"), cl_fill),
-            "Payment_of_Min_Amount": F.when(flag == 1, F.lit("Yes")).when(flag == 0, F.lit("No")),
-        }
-    )
+    """Mode-based fills of those that ``df`` has: delayed payments, credit-limit change, min payment."""
+    if "Num_of_Delayed_Payment" in df.columns:
+        df = with_mode_stats(df, ent, F.col("Num_of_Delayed_Payment"), "_dp")
+        fill = F.when(F.col("_dp_n_modes") == 1, F.col("_dp_min_mode")).otherwise(to_long(F.col("_dp_median_modes")).cast("double"))
+        df = df.withColumn("Num_of_Delayed_Payment", to_long(F.coalesce(F.col("Num_of_Delayed_Payment"), fill)))
+    if "Changed_Credit_Limit" in df.columns:
+        df = with_mode_stats(df, ent, F.col("Changed_Credit_Limit"), "_cl")
+        fill = F.when(F.col("_cl_n_modes") == 1, F.col("_cl_min_mode")).otherwise(F.col("_cl_mean_modes"))
+        df = df.withColumn("Changed_Credit_Limit", F.coalesce(F.col("Changed_Credit_Limit"), fill))
+    if "Payment_of_Min_Amount" in df.columns:
+        paid = F.col("Payment_of_Min_Amount")
+        df = with_group_stats(df, ent, aggs={"_pay_yes": F.count(F.when(paid == 1, 1)), "_pay_no": F.count(F.when(paid == 0, 1))})
+        flag = F.coalesce(paid, F.when(F.col("_pay_yes") > F.col("_pay_no"), F.lit(1)).when(F.col("_pay_no") > 0, F.lit(0)))
+        df = df.withColumn("Payment_of_Min_Amount", F.when(flag == 1, F.lit("Yes")).when(flag == 0, F.lit("No")))
     drop = [f"{p}_{s}" for p in ("_dp", "_cl") for s in ("n_modes", "min_mode", "mean_modes", "median_modes")]
     return df.drop(*drop, "_pay_yes", "_pay_no")
 
@@ -357,25 +357,14 @@ def behaviour_result(ent: Entity) -> Column:
 
 
 def with_median_fills(df: DataFrame, ent: Entity) -> DataFrame:
-    """Interest rate becomes the customer's median; investment and balance
-    gaps take the customer's median."""
-    df = with_group_stats(
-        df,
-        ent,
-        medians={
-            "_rate_med": F.col("Interest_Rate"),
-            "_inv_med": F.col("Amount_invested_monthly"),
-            "_bal_med": F.col("Monthly_Balance"),
-        },
-    )
-    df = df.withColumns(
-        {
-            "Interest_Rate": F.col("_rate_med"),
-            "Amount_invested_monthly": F.coalesce("Amount_invested_monthly", "_inv_med"),
-            "Monthly_Balance": F.coalesce("Monthly_Balance", "_bal_med"),
-        }
-    )
-    return df.drop("_rate_med", "_inv_med", "_bal_med")
+    """Of those columns that ``df`` has: interest rate becomes the customer's
+    median; investment and balance gaps take the customer's median."""
+    names = [n for n in ("Interest_Rate", "Amount_invested_monthly", "Monthly_Balance") if n in df.columns]
+    if not names:
+        return df
+    df = with_group_stats(df, ent, medians={f"_med_{n}": F.col(n) for n in names})
+    keep = {n: F.col(f"_med_{n}") if n == "Interest_Rate" else F.coalesce(n, f"_med_{n}") for n in names}
+    return df.withColumns(keep).drop(*[f"_med_{n}" for n in names])
 
 
 def repair_history(df: DataFrame, ent: Entity) -> DataFrame:
@@ -389,33 +378,39 @@ def repair_history(df: DataFrame, ent: Entity) -> DataFrame:
 
 
 FILLED = ["Occupation", "Credit_Mix", "Num_Credit_Inquiries", *SLOTS]
+INCOME = {"Annual_Income", "Monthly_Inhand_Salary"}
 
 
-def clean_segmented(df: DataFrame, ent: Entity, fallback: DataFrame | None = None) -> DataFrame:
-    """All repairs on the parsed, segmented panel (order column kept).
+def clean_segmented(df: DataFrame, ent: Entity, fallback: DataFrame | None = None, columns=CLEAN_COLUMNS) -> DataFrame:
+    """The repairs of ``columns`` on the parsed, segmented panel (order column kept).
 
     ``fallback`` optionally supplies the whole-table MAD fallbacks (see
     ``panel_fallbacks``) when ``df`` holds only some customers of a panel.
     """
+    wanted = set(columns) | (INCOME if INCOME & set(columns) else set())
+    df = df.select(*[c for c in df.columns if c in wanted or c in ent.keys or c not in CLEAN_COLUMNS])
     # The history ramp sorts rows by (customer, segment, order); the masks
     # and median fills only need the customer grouping, so they reuse that
     # sort.  The masks need a whole-table statistic; running them early
     # keeps the branch that computes it down to the parsed columns.
-    df = repair_history(df, ent)
-    df = mask_outliers(df, ent, list(MASKED), fallback)
+    if "Credit_History_Age" in wanted:
+        df = repair_history(df, ent)
+    if masked := [n for n in MASKED if n in wanted]:
+        df = mask_outliers(df, ent, masked, fallback)
     df = with_median_fills(df, ent)
-    df = repair_income_salary_head(df, ent)
+    if INCOME & wanted:
+        df = repair_income_salary_head(df, ent)
     df = with_mode_fills(df, ent)
-    df = with_behaviour_modes(df, ent)
-    fills = {n: F.col(n) for n in ["Age", "Num_Bank_Accounts", "Num_Credit_Card", "Annual_Income", "Payment_Behaviour", *FILLED]}
-    df = fill_forward_backward(df, ent, fills)
-    df = df.withColumns(
-        {
-            "Payment_Behaviour": behaviour_result(ent),
-            "Num_Credit_Inquiries": to_long(F.col("Num_Credit_Inquiries")),
-        }
-    ).drop("_pb_n_modes", "_pb_min_mode")
-    return repair_salary(df, ent)
+    if "Payment_Behaviour" in wanted:
+        df = with_behaviour_modes(df, ent)
+    filled = ["Age", "Num_Bank_Accounts", "Num_Credit_Card", "Annual_Income", "Payment_Behaviour", *FILLED]
+    if fills := {n: F.col(n) for n in filled if n in wanted}:
+        df = fill_forward_backward(df, ent, fills)
+    if "Payment_Behaviour" in wanted:
+        df = df.withColumn("Payment_Behaviour", behaviour_result(ent)).drop("_pb_n_modes", "_pb_min_mode")
+    if "Num_Credit_Inquiries" in wanted:
+        df = df.withColumn("Num_Credit_Inquiries", to_long(F.col("Num_Credit_Inquiries")))
+    return repair_salary(df, ent) if INCOME & wanted else df
 
 
 def repair_income_salary_head(df: DataFrame, ent: Entity) -> DataFrame:
@@ -437,25 +432,50 @@ def segmented_parse(raw: DataFrame, pos: str = "_c0", keep: tuple[str, ...] = ()
     return parse_panel(seg_raw, pos, (*keep, SEG, HOT)), ent
 
 
+def parsed_by_size(raw: DataFrame, pos: str = "_c0", keep: tuple[str, ...] = (), cfg: ScaleConfig = DEFAULT) -> list[tuple[DataFrame, Entity]]:
+    """The parsed rows of ordinary customers and, if there are any, of large ones."""
+    rows = raw.select(F.col(pos), *[F.col(k) for k in keep], *RAW_COLUMNS)
+    return [(parse_panel(df, pos, (*keep, SEG, HOT)), ent) for df, ent in by_size(rows, ["Customer_ID"], pos, cfg)]
+
+
+def per_customer(raw: DataFrame, work: Callable[[DataFrame, Entity], DataFrame], pos: str = "_c0", cfg: ScaleConfig = DEFAULT) -> DataFrame:
+    """``work`` on the parsed rows of ordinary and of large customers, as one table."""
+    return reduce(DataFrame.unionByName, [work(df, ent) for df, ent in parsed_by_size(raw, pos, (), cfg)])
+
+
+def common_fallbacks(parts: list[tuple[DataFrame, Entity]], names=tuple(MASKED)) -> DataFrame:
+    """One row: the MAD fallback divisors of ``names`` over all parts of a panel."""
+    rows = reduce(DataFrame.unionByName, [fallback_row(df, ent, {n: F.col(n) for n in names}) for df, ent in parts])
+    return rows.agg(*[F.max(f"_F_{n}").alias(f"_F_{n}") for n in names])
+
+
 def panel_fallbacks(raw: DataFrame, pos: str = "_c0", cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """One row: the MAD fallback divisors of the masked columns over a raw
     panel, the only statistic of the clean that spans customers."""
-    df, ent = segmented_parse(raw, pos, (), cfg)
-    return fallback_row(df, ent, {n: F.col(n) for n in MASKED})
+    return common_fallbacks(parsed_by_size(raw, pos, (), cfg))
 
 
 def clean_panel(
-    raw: DataFrame, pos: str = "_c0", keep: tuple[str, ...] = (), cfg: ScaleConfig = DEFAULT, fallback: DataFrame | None = None
+    raw: DataFrame,
+    pos: str = "_c0",
+    keep: tuple[str, ...] = (),
+    cfg: ScaleConfig = DEFAULT,
+    fallback: DataFrame | None = None,
+    columns=CLEAN_COLUMNS,
 ) -> DataFrame:
-    """Parse and repair a raw panel; keeps ``pos`` and ``keep`` columns.
+    """Parse and repair ``columns`` of a raw panel; keeps ``pos`` and ``keep`` columns.
 
     Every repair depends only on the customer's own rows except the outlier
     masks' fallback divisors; pass ``fallback`` (from ``panel_fallbacks`` of
     the whole panel) to clean a subset of customers exactly as the whole.
+    Large customers are repaired apart from the others.
     """
-    df, ent = segmented_parse(raw, pos, keep, cfg)
-    df = clean_segmented(df, ent, fallback)
-    return df.select(F.col(pos), *[F.col(k) for k in keep], *CLEAN_COLUMNS)
+    parts = parsed_by_size(raw, pos, keep, cfg)
+    masked = [n for n in MASKED if n in columns]
+    if fallback is None and masked and len(parts) > 1:
+        fallback = checkpoint(common_fallbacks(parts, masked))
+    clean = [clean_segmented(df, ent, fallback, columns) for df, ent in parts]
+    return reduce(DataFrame.unionByName, [df.select(F.col(pos), *[F.col(k) for k in keep], *columns) for df in clean])
 
 
 def clean_credit_panel(raw: DataFrame, cfg: ScaleConfig = DEFAULT) -> DataFrame:

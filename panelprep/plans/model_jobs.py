@@ -68,7 +68,8 @@ def clean_table(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT, co
     """``columns`` of the cleaned panel, materialized: fitting encoders and
     building features both read it, and it should be computed once.  Repairs
     of columns left out are not run."""
-    return checkpoint(clean_with_order(spark, folder, cfg).select(*columns))
+    repaired = [c for c in C.CLEAN_COLUMNS if c in columns or "*" in columns]
+    return checkpoint(clean_with_order(spark, folder, cfg, repaired).select(*columns))
 
 
 def min_max_scale_columns(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:

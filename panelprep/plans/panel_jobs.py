@@ -7,12 +7,14 @@ jobs use the skew-aware operators; whole-table jobs are one aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.config import DEFAULT, ScaleConfig
 from panelprep.functions import duration_months, is_code, list_length, parse_dirty_number, read_number, to_long
-from panelprep.operators.entity import with_group_stats
+from panelprep.operators.entity import Entity, with_group_stats
 from panelprep.operators.robust import relative_deviation, robust_z
 from panelprep.plans import credit as C
 from panelprep.sources.tables import read_table
@@ -240,23 +242,18 @@ def cleaning_fill_counts(spark: SparkSession, folder: str, cfg: ScaleConfig = DE
 # ---------------------------------------------------------------------------
 
 
-def _parsed(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT):
-    return C.segmented_parse(panel(spark, folder), POS, (), cfg)
-
-
 def _one_per_customer(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(KEY).agg(F.count(F.lit(1)).cast("long").alias("n_rows"), *[F.first(c, True).alias(c) for c in cols])
 
 
 def customer_medians(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """Exact per-customer medians of interest rate, investment and balance."""
-    df, ent = _parsed(spark, folder, cfg)
     meds = {
         "interest_rate_median": F.col("Interest_Rate"),
         "invested_median": F.col("Amount_invested_monthly"),
         "balance_median": F.col("Monthly_Balance"),
     }
-    df = with_group_stats(df, ent, medians=meds)
+    df = C.per_customer(panel(spark, folder), lambda df, ent: with_group_stats(df, ent, medians=meds), POS, cfg)
     return _one_per_customer(df, list(meds))
 
 
@@ -275,11 +272,12 @@ MAD_INPUTS = {"age": "Age", "accounts": "Num_Bank_Accounts", "cards": "Num_Credi
 
 
 def _mads(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
-    df, ent = _parsed(spark, folder, cfg)
-    df = with_group_stats(df, ent, medians={f"_m_{n}": F.col(c).cast("double") for n, c in MAD_INPUTS.items()})
-    return with_group_stats(
-        df, ent, medians={f"{n}_mad": F.abs(F.col(c).cast("double") - F.col(f"_m_{n}")) for n, c in MAD_INPUTS.items()}
-    )
+    def deviations(df: DataFrame, ent: Entity) -> DataFrame:
+        df = with_group_stats(df, ent, medians={f"_m_{n}": F.col(c).cast("double") for n, c in MAD_INPUTS.items()})
+        away = {f"{n}_mad": F.abs(F.col(c).cast("double") - F.col(f"_m_{n}")) for n, c in MAD_INPUTS.items()}
+        return with_group_stats(df, ent, medians=away)
+
+    return C.per_customer(panel(spark, folder), deviations, POS, cfg)
 
 
 def customer_mads(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
@@ -328,15 +326,15 @@ def income_min_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def robust_age_scores(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """Per-customer robust z-score of age with the global fallback."""
-    df, ent = _parsed(spark, folder, cfg)
-    df = C.robust_scores(df, ent, ["Age"])
+    parts = C.parsed_by_size(panel(spark, folder), POS, (), cfg)
+    fallback = C.common_fallbacks(parts, ["Age"]) if len(parts) > 1 else None
+    df = reduce(DataFrame.unionByName, [C.robust_scores(part, ent, ["Age"], fallback) for part, ent in parts])
     return df.select(POS, KEY, "Age", F.col("_z_Age").alias("age_z"))
 
 
 def income_relative_deviation(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """Relative deviation of parsed income from the customer's median."""
-    df, ent = _parsed(spark, folder, cfg)
-    df = with_group_stats(df, ent, medians={"_m": F.col("Annual_Income")})
+    df = C.per_customer(panel(spark, folder), lambda df, ent: with_group_stats(df, ent, medians={"_m": F.col("Annual_Income")}), POS, cfg)
     dev = relative_deviation(F.col("Annual_Income"), F.col("_m"))
     return df.select(POS, KEY, F.col("Annual_Income").alias("income"), dev.alias("deviation"), F.coalesce(dev > C.INCOME_SPIKE_RATIO, F.lit(False)).alias("spike"))
 
@@ -372,14 +370,14 @@ def approx_robust_outlier_masks(spark: SparkSession, folder: str, accuracy: int
 # ---------------------------------------------------------------------------
 
 
-def clean_with_order(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
-    """The full clean keyed by the saved row position."""
-    return C.clean_panel(panel(spark, folder), POS, (), cfg)
+def clean_with_order(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT, columns=C.CLEAN_COLUMNS) -> DataFrame:
+    """The clean of ``columns`` keyed by the saved row position."""
+    return C.clean_panel(panel(spark, folder), POS, (), cfg, columns=columns)
 
 
 def _columns(*cols):
     def job(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
-        return clean_with_order(spark, folder, cfg).select(POS, KEY, *cols)
+        return clean_with_order(spark, folder, cfg, [KEY, *cols])
 
     return job
 

@@ -193,3 +193,18 @@ def test_filter_columns_reach_the_scan(spark, small):
     plan = age_in_range(spark, small)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<_c0:bigint,Customer_ID:string,Age:string>" in scan
+
+
+def test_large_customers_apart_from_others(spark, small):
+    from panelprep.plans.panel_jobs import fill_occupation, robust_age_scores
+
+    split = ScaleConfig(hot_rows=100, chunk_rows=40)
+    for job in (fill_occupation, robust_age_scores):
+        want, got = (sorted(map(tuple, job(spark, small, cfg).collect()), key=lambda r: r[0]) for cfg in (ScaleConfig(), split))
+        assert got == want
+
+
+def test_clean_of_some_columns_leaves_out_the_rest(spark, small):
+    from panelprep.plans.panel_jobs import clean_with_order
+
+    assert clean_with_order(spark, small, columns=["Customer_ID", "Age"]).columns == ["_c0", "Customer_ID", "Age"]
