@@ -79,12 +79,13 @@ def find_secrets(df: DataFrame, text: str = "text", scope: int = SCOPE) -> DataF
 def linked(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts that have their other parts within ``scope`` characters.
 
-    An interval join: every part meets those in its own stretch of ``scope``
-    characters and the stretches next to it.  For each stretch only the last
-    end and first start by role matter, so parts are never paired.
+    An interval join: every part is filed under all stretches of ``scope``
+    characters that it covers, however long it is, and meets those in the same
+    stretches and the ones next to them.  What a weak part finds in its
+    stretches is put together, so its other parts may lie on different sides.
     """
-    cell = F.floor(F.col("start") / scope)
-    own = parts.select("*", cell.alias("cell"))
+    covered = F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))
+    own = parts.select("*", F.explode(covered).alias("cell"))
     near = own.groupBy("_id", "cell", "role").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     near = near.select("_id", F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)])).alias("cell"), "role", "spans")
     near = near.groupBy("_id", "cell").agg(F.collect_list(F.struct("role", "spans")).alias("near"))
@@ -93,8 +94,10 @@ def linked(parts: DataFrame, scope: int) -> DataFrame:
         inside = lambda s: (s["start"] <= F.col("end") + scope) & (s["end"] + scope >= F.col("start"))
         return F.exists("near", lambda n: (n["role"] == role) & F.exists(n["spans"], inside))
 
-    whole = F.when(F.col("role") == "id", has("secret")).when(F.col("role") == "secret", has("id")).otherwise(has("secret") & has("id"))
-    return own.where(F.col("k") >= len(BASE)).join(near, ["_id", "cell"]).where(whole).select("_id", "k", "role", "start", "end")
+    met = own.where(F.col("k") >= len(BASE)).join(near, ["_id", "cell"]).select("_id", "k", "role", "start", "end", has("id").alias("id"), has("secret").alias("secret"))
+    met = met.groupBy("_id", "k", "role", "start", "end").agg(F.bool_or("id").alias("id"), F.bool_or("secret").alias("secret"))
+    # A part has its own role beside it at any rate, so an id needs a secret and the other way round.
+    return met.where("id and secret").select("_id", "k", "role", "start", "end")
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:

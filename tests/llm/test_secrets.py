@@ -39,6 +39,23 @@ def test_strong_and_linked_spans(spark):
     assert find_secrets(df.limit(0)).count() == 0
 
 
+def test_long_parts_meet_what_stands_at_either_end(spark):
+    long, user, url = "aB3" * 200, "login: bob", "https://db.example.org/"  # invented, like all texts here
+    texts = {
+        1: (f"{long} {user}", {"key", "user"}),
+        2: (f"{user} {long}", {"key", "user"}),
+        3: (f"token={'x-' * 400} {user}", {"user"}),
+        4: (f"{'0f' * 500} {user}", {"user"}),
+        5: (f"{user} {url}{'p-' * 400} {KEY}", {"host"}),
+        6: (f"{long}{' ' * 201}{user}", set()),
+        7: (f"{long}{' ' * 200}{user}", {"key", "user"}),
+        8: (f"{url}{'p-' * 400}?{user.replace(' ', '')}&{'p-' * 400} {KEY}", {"host"}),
+    }
+    df = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "id long, text string")
+    found = {r.id: {s.kind for s in r.secrets} - {"assign", "access", "hex"} for r in find_secrets(df).collect()}
+    assert found == {i: kinds for i, (_, kinds) in texts.items()}
+
+
 def test_redaction_covers_overlapping_spans(spark):
     text = "é token=" + "0a" * 15 + " b AKIA" + "X" * 16  # invented keys
     df = spark.createDataFrame([(1, text), (2, "none"), (3, None)], "id long, text string")
