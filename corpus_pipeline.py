@@ -2,8 +2,8 @@
 
 Every stage takes (spark, docs, folder) and works on all documents that the
 stage before it kept; ``folder`` holds the other tables.  All but the last
-return the columns of ``docs``.  Documents are told apart by ``doc_id``; null
-and empty texts are kept and packed as an end mark alone.
+return the columns of ``docs``.  Rows may repeat, and ``doc_id`` may be null;
+null and empty texts are kept and packed as an end mark alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from panelprep.llm.benchmarks import find_benchmark_text, is_contaminated
 from panelprep.llm.packing import pack, vocabulary
 from panelprep.llm.secrets import find_secrets, redacted
 from panelprep.llm.similar import group_similar
-from panelprep.llm.tables import joined, new_folder, read_table
+from panelprep.llm.tables import joined, new_folder, numbered, read_table
 from panelprep.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
 
 
@@ -24,9 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    groups = group_similar(docs, "doc_id", "text")
-    return joined(docs, groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of similar ones, or one without an id if none has any."""
+    rows = numbered(docs, "_row")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = group_similar(rows.select(key.alias("key"), "text"), "key", "text")
+    return joined(rows, groups.where("key <> component_id").select("key._row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,9 +38,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mark; ``n_chars`` follows."""
-    found = find_secrets(docs.select("doc_id", "text")).where(F.size("secrets") > 0)
+    rows = numbered(docs, "_row")
+    found = find_secrets(rows.select("_row", "text")).where(F.size("secrets") > 0)
     text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("secrets")))
-    docs_found = joined(docs, found, "doc_id", "left").withColumn("text", text)
+    docs_found = joined(rows, found, "_row", "left").withColumn("text", text)
     length = F.when(F.col("secrets").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
     return docs_found.withColumn("n_chars", length).select(docs.columns)
 

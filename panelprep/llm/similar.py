@@ -319,8 +319,9 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
 
     Rows are linked if their shingle sets have a Jaccard similarity of
     ``percent`` or more; a component is what links connect, named by its
-    smallest key.  Null and empty texts have no shingles and no links.  Keys
-    should be unique and not null.
+    smallest key.  Null and empty texts have no shingles and no links.  Rows
+    with a null or repeated key are grouped like all others; a component is
+    named null only if none of its rows has a key.
 
     Equal sets are one from the start.  In each inverted list all sets are
     first compared with one of them, which ties most groups of copies
@@ -331,8 +332,8 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     rule = Rule(percent)
     df = df.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     found = written(profiles(df, width), "profiles")
-    documents = found.where("id is not null").select("id", "size", "set_id")
-    sets = found.where("id is not null and size > 0").groupBy("set_id")
+    documents = found.where("sketch is not null").select("id", "size", "set_id")
+    sets = found.where("size > 0").groupBy("set_id")
     classes = written(sets.agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "classes")
 
     total = documents.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("shingles")).first()

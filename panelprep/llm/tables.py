@@ -33,6 +33,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a number of its own for each row in column ``name``.
+
+    Kept in the shared folder, so that a row has the same number whenever it is read.
+    """
+    return written(df.withColumn(name, F.monotonically_increasing_id()), "rows")
+
+
 def joined(df: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame:
     """``df`` joined with ``small``, which goes to every task if it has few rows.
 

@@ -58,6 +58,13 @@ def test_groups_equal_those_of_all_pairs(spark):
     check(spark, corpus(1))
 
 
+def test_rows_without_a_key_are_grouped(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    df = spark.createDataFrame([(None, a), (2, a + " more"), (None, b), (None, b), (None, None), (1, c)], "k long, t string")
+    got = sorted((tuple(r) for r in group_similar(df, "k", "t").collect()), key=str)
+    assert got == sorted([(None, 26, 2), (2, 27, 2), (None, 26, None), (None, 26, None), (None, 0, None), (1, 26, 1)], key=str)
+
+
 def test_short_lists_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar, "LIST_BLOCK", 7)
     monkeypatch.setattr(similar, "COMMON_SHARE", 20)
