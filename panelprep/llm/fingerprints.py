@@ -7,6 +7,8 @@ The fingerprint spells the tree out: the root, then for each section the short
 hashes of its paragraphs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,8 +48,56 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(same, 1.0).otherwise(2.0 * F.size(F.array_intersect(x, y)) / F.greatest(F.size(x) + F.size(y), F.lit(1)))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def same_start(a: Column, b: Column) -> Column:
+    """How many entries two arrays have in common before they first differ."""
+    first = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    return bound(first.cast("int"), lambda at: F.when(at > 0, at - 1).otherwise(F.size(a)))
+
+
+def differing(old: Column, new: Column) -> Column:
+    """Where two arrays differ: ``at`` (from 0) and ``change``, which is changed, removed or added.
+
+    What is equal at both ends is left out first, so that one entry more or
+    less does not shift all others; the stretch between is compared by
+    position.  ``at`` counts in the old array for what was removed.
+    """
+
+    def between(start: Column, end: Column) -> Column:
+        had, has = (lambda i: i < F.size(old) - end), (lambda i: i < F.size(new) - end)
+        other = lambda i: (i >= start) & (had(i) | has(i)) & ~(had(i) & has(i) & F.get(old, i).eqNullSafe(F.get(new, i)))
+        change = lambda i: F.when(had(i) & has(i), "changed").when(had(i), "removed").otherwise("added")
+        places = F.filter(F.sequence(F.lit(0), F.greatest(F.size(old), F.size(new))), other)
+        return F.transform(places, lambda i: F.struct(i.alias("at"), change(i).alias("change")))
+
+    rest = lambda x, start: F.reverse(F.slice(x, start + 1, F.size(x)))
+    return bound(same_start(old, new), lambda start: bound(same_start(rest(old, start), rest(new, start)), lambda end: between(start, end)))
+
+
+def edits(old: Column, new: Column) -> Column:
+    """Where the trees of two fingerprints differ: ``section``, ``change`` and the section's ``paragraphs`` that differ.
+
+    Sections and paragraphs are told as by ``differing``; moved ones are
+    changed, or removed and added, where they stood and where they stand.
+    """
+    parts = lambda section: F.regexp_extract_all(F.coalesce(section, F.lit("")), F.lit(f"[0-9a-f]{{{SHORT}}}"), F.lit(0))
+
+    def branches(trees: Column) -> Column:
+        def branch(d: Column) -> Column:
+            before = F.when(d["change"] != "added", F.get(trees["old"], d["at"]))
+            after = F.when(d["change"] != "removed", F.get(trees["new"], d["at"]))
+            found = bound(F.struct(parts(before).alias("old"), parts(after).alias("new")), lambda p: differing(p["old"], p["new"]))
+            return F.struct(d["at"].alias("section"), d["change"].alias("change"), found.alias("paragraphs"))
+
+        return F.transform(differing(trees["old"], trees["new"]), branch)
+
+    return bound(F.struct(sections(old).alias("old"), sections(new).alias("new")), branches)
+
+
 def edited_sections(old: Column, new: Column) -> Column:
-    """Numbers (from 0) of the new text's sections whose branch is not in the old tree."""
-    before = sections(old)
-    changed = F.transform(sections(new), lambda s, i: F.when(~F.array_contains(before, s), i))
-    return F.filter(changed, lambda i: i.isNotNull())
+    """Numbers (from 0) of the sections that were changed, removed or added."""
+    return F.transform(edits(old, new), lambda e: e["section"])
