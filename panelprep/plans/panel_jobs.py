@@ -339,25 +339,25 @@ def income_relative_deviation(spark: SparkSession, folder: str, cfg: ScaleConfig
     return df.select(POS, KEY, F.col("Annual_Income").alias("income"), dev.alias("deviation"), F.coalesce(dev > C.INCOME_SPIKE_RATIO, F.lit(False)).alias("spike"))
 
 
-def approx_robust_outlier_masks(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+def approx_robust_outlier_masks(spark: SparkSession, folder: str, accuracy: int = 10_000, cfg: ScaleConfig = DEFAULT) -> DataFrame:
     """Outlier masks of age, accounts, cards and instalments from sketch
     medians and MADs, for customers too large for exact medians.
 
-    Statistics are per-customer aggregates (mergeable sketches, so a huge
-    customer is combined across tasks) joined back by customer; the joins
-    are plain equi-joins that adaptive execution sizes and de-skews.
+    Statistics are per-customer aggregates of mergeable sketches.  Those of
+    large customers are combined across tasks and sent to all rows, which
+    stay spread over segments; only ordinary customers are kept together.
     """
-    df = C.parse_panel(panel(spark, folder))
     names = list(C.MASKED)
-    meds = df.groupBy(KEY).agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"_m_{c}") for c in names])
-    df = df.join(meds, KEY, "left")
+    median = lambda x, out: F.percentile_approx(x, 0.5, accuracy).alias(out)
     dev = {c: F.abs(F.col(c).cast("double") - F.col(f"_m_{c}")) for c in names}
-    mads = df.groupBy(KEY).agg(
-        *[F.percentile_approx(dev[c], 0.5, accuracy).alias(f"_d_{c}") for c in names],
-        *[F.max(dev[c]).alias(f"_e_{c}") for c in names],
-    )
-    fallback = mads.agg(*[F.max(f"_d_{c}").alias(f"_F_{c}") for c in names])
-    df = df.join(mads, KEY, "left").crossJoin(F.broadcast(fallback))
+    parts = []
+    for df, ent in C.parsed_by_size(panel(spark, folder), POS, (), cfg):
+        keys, sent = ([KEY], F.broadcast) if ent.has_hot else ([KEY, ent.seg], lambda stats: stats)
+        df = df.join(sent(df.groupBy(*keys).agg(*[median(F.col(c).cast("double"), f"_m_{c}") for c in names])), keys, "left")
+        mads = df.groupBy(*keys).agg(*[median(dev[c], f"_d_{c}") for c in names], *[F.max(dev[c]).alias(f"_e_{c}") for c in names])
+        parts.append((df.join(sent(mads), keys, "left"), mads.select(*[f"_d_{c}" for c in names])))
+    fallback = reduce(DataFrame.unionByName, [mads for _, mads in parts]).agg(*[F.max(f"_d_{c}").alias(f"_F_{c}") for c in names])
+    df = reduce(DataFrame.unionByName, [df for df, _ in parts]).crossJoin(F.broadcast(fallback))
     out = {}
     for c in names:
         z = robust_z(F.col(c).cast("double"), F.col(f"_m_{c}"), F.col(f"_d_{c}"), F.col(f"_e_{c}") == 0, F.col(f"_F_{c}"))

@@ -1,6 +1,8 @@
 """Per-customer repairs on small hand-made panels, with and without the
 segmented path for large customers."""
 
+import re
+
 import pytest
 
 from panelprep.config import ScaleConfig
@@ -204,6 +206,22 @@ def test_large_customers_apart_from_others(spark, small):
         assert got == want
 
 
+def test_rows_of_large_customers_stay_spread_for_sketch_masks(spark, small):
+    from panelprep.plans.panel_jobs import approx_robust_outlier_masks
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs = [approx_robust_outlier_masks(spark, small, cfg=cfg) for cfg in (ScaleConfig(), ScaleConfig(hot_rows=100, chunk_rows=40))]
+        for job in jobs:
+            plan = job._jdf.queryExecution().executedPlan().toString().splitlines()
+            below = [b for a, b in zip(plan, plan[1:]) if re.search(r"Exchange hashpartitioning\(Customer_ID#\d+, \d+\)", a)]
+            assert all("Aggregate" in b for b in below), below
+        want, got = (sorted(map(tuple, job.collect()), key=lambda r: r[0]) for job in jobs)
+        assert got == want and any(None in r[2:] for r in got)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_clean_of_some_columns_leaves_out_the_rest(spark, small):
     from panelprep.plans.panel_jobs import clean_with_order
 
