@@ -41,7 +41,7 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return written(df.withColumn(name, F.monotonically_increasing_id()), "rows")
 
 
-def joined(df: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame:
+def joined(df: DataFrame, small: DataFrame, key: str | list[str], how: str) -> DataFrame:
     """``df`` joined with ``small``, which goes to every task if it has few rows.
 
     With more than ``BROADCAST_ROWS``, both sides are shuffled instead.
