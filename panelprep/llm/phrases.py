@@ -8,6 +8,7 @@ grown.  Each round lowers that floor for groups that lack phrases above it.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from panelprep.llm.tables import joined, read_table, text_of, written
 #: Phrases don't reach across these characters.
 BREAKS = r"[.,;:!?\x0A-\x0D]"
 #: Bytes of text whose phrases are counted together; also keeps three word numbers within 63 bits.
-COUNTED_BYTES = 4 << 20
+COUNTED_BYTES = 8 << 20
 #: Bits of the filters that tell which phrases may grow.  A full filter lets all through; exact joins follow.
 FILTER_BITS = 1 << 26
 #: Scores are parts of a million.
@@ -35,78 +36,99 @@ def word_hashes(words: np.ndarray) -> np.ndarray:
     return pd.util.hash_array(words.astype(object), categorize=False)
 
 
-def places(hashes: list[np.ndarray]) -> np.ndarray:
-    """The filter bit of phrases whose words have these hashes."""
-    total = hashes[0]
-    for h in hashes[1:]:
+def phrase_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """A hash of each phrase from those of its words."""
+    total = words[0]
+    for h in words[1:]:
         total = mixed(total * np.uint64(3) ^ h)
-    return (total % np.uint64(FILTER_BITS)).astype(np.int64)
+    return total
+
+
+def filter_of(hashes: DataFrame) -> np.ndarray:
+    """Bits of the phrases whose hashes are in column ``h``, as a table of fixed size for all tasks."""
+    place = F.col("h").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    bits = hashes.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for r in bits.toLocalIterator():  # buckets are numbered from 1 and hold 4096 bytes each
+        out[(r.bucket - 1) * 4096 :][:4096] = np.frombuffer(r.bits, dtype=np.uint8)
+    return out
+
+
+def held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes & np.uint64(FILTER_BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """Bits of the phrases in the only column, as a table of fixed size for all tasks."""
+    """The filter of the phrases in the only column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 words = pd.Series(batch.column(0).to_pylist()).str.split(" ", expand=True)
-                yield pa.RecordBatch.from_arrays([pa.array(places([word_hashes(words[i].to_numpy()) for i in words]))], ["p"])
-
-    bits = phrases.mapInArrow(run, "p long").select((F.col("p") + 1).alias("p"))
-    bits = bits.groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
-    out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for r in bits.toLocalIterator():  # buckets are numbered from 1 and hold 4096 bytes each
-        out[(r.bucket - 1) * 4096 :][:4096] = np.frombuffer(r.bits, dtype=np.uint8)
-    return out
-
+                yield pa.RecordBatch.from_arrays([pa.array(phrase_hashes([word_hashes(words[i].to_numpy()) for i in words]).view(np.int64))], ["h"])
 
-def held(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+    return filter_of(phrases.mapInArrow(run, "h long"))
 
 
 def word_numbers(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The words of all texts in a row as numbers, and the words; number 0 stands between pieces."""
     end, nothing = pa.scalar(".", pa.large_string()), pa.scalar("", pa.large_string())
     lower = pc.binary_join_element_wise(pc.ascii_lower(texts), end, nothing)
-    words = pc.list_flatten(pc.split_pattern_regex(pc.replace_substring_regex(lower, BREAKS, " . "), r"[ \t]+"))
+    pieces = pc.replace_substring(pc.replace_substring_regex(lower, BREAKS, " . "), "\t", " ")
+    words = pc.list_flatten(pc.split_pattern(pieces, " "))
     words = pa.concat_arrays([pa.array(["."], pa.large_string()), words.filter(pc.not_equal(words, nothing))]).dictionary_encode()
     return words.indices.to_numpy().astype(np.int64), words.dictionary
 
 
-def count_phrases(docs: DataFrame, size: int, grown: np.ndarray | None = None, wanted: np.ndarray | None = None) -> DataFrame:
-    """``lang``, ``phrase`` and ``f``, its count, for phrases of ``size`` words in ``docs`` (``lang``, ``text``).
+class Filters(NamedTuple):
+    """Which phrases are counted: by both parts that lack one word at an end, by either of them, and by the whole."""
 
-    With ``grown``, both parts that lack one word at an end must be in that
-    filter.  With ``wanted``, at least one of them must be in that one.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((grown, wanted))
+    both: np.ndarray | None = None
+    either: np.ndarray | None = None
+    whole: np.ndarray | None = None
+
+    def passing(self, runs: list[np.ndarray]) -> np.ndarray:
+        """Whether each phrase may be counted, by the hashes of its words."""
+        keep = np.ones(len(runs[0]), dtype=bool)
+        if self.both is not None or self.either is not None:
+            first, last = phrase_hashes(runs[:-1]), phrase_hashes(runs[1:])
+            if self.both is not None:
+                keep &= held(self.both, first) & held(self.both, last)
+            if self.either is not None:
+                keep &= held(self.either, first) | held(self.either, last)
+        if self.whole is not None:
+            keep &= held(self.whole, phrase_hashes(runs))
+        return keep
+
+
+def counted(docs: DataFrame, size: int, filters: Filters, hashed: bool) -> DataFrame:
+    """``lang``, ``phrase`` or its hash ``h``, and ``f`` for phrases of ``size`` words, counted for some texts at a time."""
+    shared, name = docs.sparkSession.sparkContext.broadcast(filters), "h" if hashed else "phrase"
 
-    def counted(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def count(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         codes, words = word_numbers(texts)
+        own = word_hashes(words.to_numpy(zero_copy_only=False))
         runs = [codes[i : len(codes) - size + 1 + i] for i in range(size)]
-        keep = np.logical_and.reduce([r > 0 for r in runs])
-        key = np.zeros(int(keep.sum()), dtype=np.int64)
-        for r in runs:
-            key = key * len(words) + r[keep]
+        runs = [r[np.logical_and.reduce([r > 0 for r in runs])] for r in runs]
+        keep = shared.value.passing([own[r] for r in runs])
+        runs = [r[keep] for r in runs]
+        key = runs[0]
+        for r in runs[1:]:
+            key = key * len(words) + r
         key, n = np.unique(key, return_counts=True)
         parts = [key // len(words) ** (size - 1 - i) % len(words) for i in range(size)]
-        grown, wanted = shared.value
-        if grown is not None:
-            hashes = word_hashes(words.to_numpy(zero_copy_only=False))
-            first, last = (places([hashes[p] for p in x]) for x in (parts[:-1], parts[1:]))
-            keep = held(grown, first) & held(grown, last)
-            if wanted is not None:
-                keep &= held(wanted, first) | held(wanted, last)
-            parts, n = [p[keep] for p in parts], n[keep]
-        return pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in parts], pa.scalar(" ", pa.large_string())) if size > 1 else words.take(pa.array(parts[0])), n
+        if hashed:
+            return pa.array(phrase_hashes([own[p] for p in parts]).view(np.int64)), n
+        return pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in parts], pa.scalar(" ", pa.large_string())).cast(pa.string()), n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = {}, 0
+        waiting, held_bytes = {}, 0
 
         def found() -> Iterator[pa.RecordBatch]:
             for lang, texts in waiting.items():
-                phrases, n = counted(pa.chunked_array(texts).combine_chunks())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases.cast(pa.string()), pa.array(n)], ["lang", "phrase", "f"])
+                column, n = count(pa.chunked_array(texts).combine_chunks())
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), column, pa.array(n)], ["lang", name, "f"])
 
         for batch in batches:
             for i in range(0, len(batch), 500):
@@ -114,14 +136,28 @@ def count_phrases(docs: DataFrame, size: int, grown: np.ndarray | None = None, w
                 for lang in pc.unique(part.column(0)):
                     own = part.column(1).filter(pc.equal(part.column(0), lang)).cast(pa.large_string())
                     waiting.setdefault(lang.as_py(), []).append(own)
-                size += part.column(1).nbytes
-                if size >= COUNTED_BYTES:
+                held_bytes += part.column(1).nbytes
+                if held_bytes >= COUNTED_BYTES:
                     yield from found()
-                    waiting, size = {}, 0
+                    waiting, held_bytes = {}, 0
         yield from found()
 
-    found = docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, f long")
-    return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    return docs.select("lang", "text").mapInArrow(run, f"lang string, {name} {'long' if hashed else 'string'}, f long")
+
+
+def count_phrases(docs: DataFrame, size: int, least: int = 1, filters: Filters = Filters()) -> DataFrame:
+    """``lang``, ``phrase`` and ``f``, its count, for phrases that occur ``least`` times in ``docs`` (``lang``, ``text``)."""
+    found = counted(docs, size, filters, hashed=False)
+    return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+
+
+def frequent_phrases(docs: DataFrame, size: int, least: int, filters: Filters) -> np.ndarray:
+    """The filter of phrases that occur ``least`` times in all languages together.
+
+    Most phrases are rare; their hashes are much cheaper to move and count than their texts.
+    """
+    found = counted(docs, size, filters, hashed=True)
+    return filter_of(found.groupBy("h").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
 
 
 def score(a: str, left: str, right: str) -> Column:
@@ -187,8 +223,9 @@ def mine_phrases(df: DataFrame, lang: str, text: str, top: int = 2000, least: in
     words = written(count_phrases(docs, 1), "words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     words = words.where(F.col("f") >= least)
-    pairs = count_phrases(docs, 2, phrase_filter(words.select("phrase"))).where(F.col("f") >= least)
-    pairs = written(scored_pairs(written(pairs, "pairs"), words), "scored")
+    often = frequent_phrases(docs, 2, least, Filters(both=phrase_filter(words.select("phrase"))))
+    pairs = written(count_phrases(docs, 2, least, Filters(whole=often)), "pairs")
+    pairs = written(scored_pairs(pairs, words), "scored")
     grown = phrase_filter(pairs.select("phrase"))
 
     found, missing, rank = [], None, top
@@ -199,7 +236,7 @@ def mine_phrases(df: DataFrame, lang: str, text: str, top: int = 2000, least: in
         floor = written(floors(pairs, rank), "floors")
         near = joined(pairs, floor, "lang", "inner")
         wanted = phrase_filter(near.where("bound >= floor").select("phrase"))
-        triples = written(count_phrases(docs, 3, grown, wanted).where(F.col("f") >= least), "triples")
+        triples = written(count_phrases(docs, 3, least, Filters(both=grown, either=wanted)), "triples")
         best = uncovered(near.where("score >= floor").drop("bound", "floor"), triples, percent)
         longer = joined(scored_triples(triples, pairs), floor, "lang", "inner").where("score >= floor").drop("floor")
         order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
