@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelprep.llm.tables import read_table, written
 
-#: Words whose ids a task keeps at most, to bound its memory.
-KEPT_WORDS = 500_000
+#: After so many words, those that haven't been met again are forgotten; this bounds a worker's memory.
+KEPT_WORDS = 300_000
+
+
+#: Characters that the normalizer only lower-cases: printable ASCII and the accented letters of Latin-1.
+PLAIN = "".join(map(chr, [*range(0x21, 0x7F), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
 
 
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, encoded when first met.
 
-    For vocabularies that drop white space, so that a text's ids are those of
-    its words, one after another.
+    For vocabularies that drop white space and case, so that a text's ids are
+    those of its words, one after another.  Words of plain characters are cut
+    by the tokenizer's own pattern and go straight to its model; all others
+    take the whole way.
     """
 
     def __init__(self, file: str):
@@ -29,12 +39,37 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
+        self.model = self.tokenizer.model
+        with open(file, encoding="utf-8") as f:
+            steps = json.load(f)["pre_tokenizer"]["pretokenizers"]
+        self.pieces = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        spelled = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in PLAIN.lower()}
+        self.spelling = str.maketrans(spelled)
+        self.plain = regex.compile(f"[{regex.escape(PLAIN)}]+").fullmatch
+        self.known: dict[str, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def piece(self, piece: str) -> bytes:
+        found = self.known.get(piece)
+        if found is None:
+            ids = [t.id for t in self.model.tokenize(piece.translate(self.spelling))]
+            self.known[piece] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, dtype="<u4").tobytes()
+            self.known.clear()
+        if word in self.older:
+            self[word] = found = self.older[word]
+            return found
+        text = word.decode("utf-8", "replace")
+        if self.plain(text) and "<|" not in text:  # that may begin a special token
+            found = b"".join(map(self.piece, self.pieces(text.lower())))
+        else:
+            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = found
         return found
 
     def of(self, text: bytes) -> bytes:
@@ -42,6 +77,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(file: str) -> WordIds:
+    """The words known so far; a worker keeps them from one task to the next."""
+    return WordIds(file)
+
+
 def tokenize(df: DataFrame, key: str, text: str, file: str, end_id: int) -> DataFrame:
     """``key``, ``ids`` (little-endian 32-bit), ``n_ids``, ``part`` and ``at``.
 
@@ -51,7 +92,7 @@ def tokenize(df: DataFrame, key: str, text: str, file: str, end_id: int) -> Data
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, at = WordIds(file), TaskContext.get().partitionId(), 0
+        words, part, at = word_ids(file), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch.column(1).cast(pa.large_binary())
             for first in range(0, len(batch), 256):

@@ -28,11 +28,21 @@ COMMON_SHARE = 2000
 #: Largest size for light sets; beyond, subsets are too many at any price.
 LIGHT_MOST = 12
 #: Documents of one inverted list that are compared at a time.
-LIST_BLOCK = 2000
+LIST_BLOCK = 1000
+#: How often sets still apart are compared with one of their list before all are.
+TURNS = 2
+#: Documents whose sets a task makes at a time.
+SLICE = 500
 #: Bits of the filter that picks the documents whose sets are compared.
 FILTER_BITS = 1 << 26
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, len(batch), SLICE):
+            yield batch.slice(i, SLICE)
+
+
 class Rule:
     """Two sets are similar if 100 * |both| >= percent * |either|."""
 
@@ -120,7 +130,7 @@ def profiles(df: DataFrame, width: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int32()), pa.array(sets, pa.int64()), pa.array(sketches, pa.binary()), *lists], ["id", "size", "set_id", "sketch", "common", "counts"])
 
         nothing = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             sizes, sets, sketches = [], [], []
             for own in make.sets(batch.column(1)):
                 sketches.append(sketch(own))
@@ -154,7 +164,7 @@ def postings(df: DataFrame, width: int, rule: Rule, light: int, common: np.ndarr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make, seen, (common, counts) = Shingler(width), set(), shared.value
-        for batch in batches:
+        for batch in slices(batches):
             keys, ids, sizes, places = [], [], [], []
 
             def add(key: np.ndarray, own: int, size: int, at: np.ndarray) -> None:
@@ -254,7 +264,7 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make, wanted = Shingler(width), shared.value
-        for batch in batches:
+        for batch in slices(batches):
             p = batch.column(2).to_numpy()
             texts = batch.column(1).filter(pa.array((wanted[p >> 3] >> (p & 7).astype(np.uint8)) & 1 == 1))
             own = [s for s in make.sets(texts) if len(s)]
@@ -277,7 +287,7 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
                 keep.append(100 * both >= rule.percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    found = written(df.select("id", "text", place).mapInArrow(sets, "set_id long, size long, parities binary, shingles binary"), "sets")
+    found = written(df.select("id", "text", place).mapInArrow(sets, "set_id long, size long, parities binary, shingles binary").dropDuplicates(["set_id"]), "sets")
     known = found.select("set_id", "size", "parities")
     near = pairs.join(known.toDF("b", "m", "y"), "b").join(known.toDF("a", "n", "x"), "a").select("a", "b", (F.col("n") + F.col("m")).alias("sizes"), "x", "y")
     pairs = near.mapInArrow(closer, "a long, b long")
@@ -286,32 +296,51 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
     return written(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct(), "links")
 
 
-def remaining_pairs(lists: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
-    """Pairs that share a list but not yet a group.
-
-    ``lists`` has one row for each set in a list.  Lists whose sets are all in
-    one group are done.  The others are compared in blocks, so that no task
-    holds a long one.
-    """
-    lists = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+def unsettled(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """``lists`` (one row for each set in a list) with each set's ``root``, without lists whose sets are all in one group."""
+    lists = lists.drop("root").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     whole = Window.partitionBy("key")
-    rows = lists.select("*", F.min("root").over(whole).alias("low"), F.max("root").over(whole).alias("high"), F.count("*").over(whole).alias("n")).where("low < high")
-    rows = rows.withColumn("blocks", F.ceil(F.col("n") / LIST_BLOCK).cast("int")).withColumn("own", F.pmod("set_id", "blocks").cast("int"))
-    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    member = F.struct("set_id", "size", "at", "root", "own")
-    rows = rows.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(F.collect_list(member).alias("list"))
+    rows = lists.withColumns({"low": F.min("root").over(whole), "high": F.max("root").over(whole)})
+    return written(rows.where("low < high").select("key", "set_id", "size", "at", "root", "low"), "unsettled")
+
 
-    def partners(x):
-        fits = lambda y: (
-            (x["root"] != y["root"])
-            & F.when(F.col("i") == F.col("j"), x["set_id"] < y["set_id"]).otherwise(x["own"] < y["own"])
-            & can_be_similar(rule, x["size"], x["at"], y["size"], y["at"])
-        )
-        return F.transform(F.filter("list", fits), lambda y: y["set_id"])
+def beside_another(lists: DataFrame, turn: int, rule: Rule) -> DataFrame:
+    """Pairs of each list's sets with one that is not in its first group; which one changes with ``turn``."""
+    member = F.struct("set_id", "size", "at", "root")
+    picked = F.min_by(member, F.when(F.col("root") > F.col("low"), F.xxhash64("set_id", F.lit(turn))))
+    rows = lists.join(lists.groupBy("key").agg(picked.alias("one")), "key")
+    fits = can_be_similar(rule, F.col("size"), F.col("at"), F.col("one.size"), F.col("one.at"))
+    rows = rows.where(fits & (F.col("root") != F.col("one.root")))
+    return rows.select(F.least("set_id", "one.set_id").alias("a"), F.greatest("set_id", "one.set_id").alias("b")).distinct()
 
-    found = rows.select(F.explode("list").alias("x"), "list", "i", "j").select(F.col("x.set_id").alias("a"), partners(F.col("x")).alias("b")).where(F.size("b") > 0)
-    found = found.groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("b"))).alias("b"))
-    return found.select("a", F.explode("b").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+def remaining_pairs(lists: DataFrame, classes: DataFrame, rule: Rule) -> DataFrame:
+    """Pairs that share a list but not yet a group, and whose sketches allow a link.
+
+    Lists are cut into blocks, and each task holds two of them.  Only pairs
+    that may be similar become rows.
+    """
+    blocks = lists.groupBy("key").agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks"))
+    rows = lists.join(blocks, "key").join(classes.select("set_id", "sketch"), "set_id")
+    rows = rows.withColumn("own", F.pmod("set_id", "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "size", "at", "root", "sketch")
+
+    def near(block: pa.Table) -> pa.Table:
+        ids, size, at, root, own = (block[c].to_numpy().astype(np.int64) for c in ("set_id", "size", "at", "root", "own"))
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, 256).astype(np.int16)
+        single = block["i"][0] == block["j"][0]
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for k in range(len(ids)):
+            beyond = ids > ids[k] if single else own > own[k]
+            need = rule.overlap(size, size[k])
+            some = np.flatnonzero(beyond & (root != root[k]) & (np.minimum(size - at, size[k] - at[k]) >= need))
+            apart = np.abs(sketches[some] - sketches[k]).sum(axis=1)
+            some = some[apart <= size[some] + size[k] - 2 * need[some]]
+            found.append(np.sort(np.stack([np.full(len(some), ids[k]), ids[some]], axis=1), axis=1))
+        a, b = np.concatenate(found).T
+        return pa.table({"a": a, "b": b})
+
+    return rows.groupBy("key", "i", "j").applyInArrow(near, "a long, b long").distinct()
 
 
 def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: int = 75) -> DataFrame:
@@ -325,9 +354,9 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
 
     Equal sets are one from the start.  In each inverted list all sets are
     first compared with one of them, which ties most groups of copies
-    together; then whatever shares a list but no group yet is compared in
-    full.  So a group of n copies costs about n comparisons while most resemble
-    the first; the rest meet all others, and no link is lost.
+    together, and a few times more with another that is still apart.  Then
+    whatever shares a list but no group is compared in full, so no link is
+    lost; only pairs whose sketches allow a link leave the tasks.
     """
     rule = Rule(percent)
     df = df.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
@@ -358,8 +387,15 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     links = light_links.union(compared(stars, df, classes, width, rule))
     groups = connected(links)
     members = lists.select("key", "set_id", "size", "at").union(lists.where("opens").select("key", "first_id", "first_size", "first_at"))
-    rest = remaining_pairs(members, groups, rule).join(stars, ["a", "b"], "left_anti")
-    groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(rest, df, classes, width, rule)))
+    tied = lambda groups, pairs: connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(pairs, df, classes, width, rule)))
+    rest = unsettled(members, groups)
+    for turn in range(TURNS):
+        if rest.isEmpty():
+            break
+        groups = tied(groups, beside_another(rest, turn, rule))
+        rest = unsettled(rest, groups)
+    if not rest.isEmpty():
+        groups = tied(groups, remaining_pairs(rest, classes, rule))
 
     named = classes.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = named.groupBy("root").agg(F.min("id").alias("component_id"))
