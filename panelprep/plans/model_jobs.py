@@ -6,17 +6,19 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.config import DEFAULT, ScaleConfig
 from panelprep.operators import features as FT
+from panelprep.operators.fitted import FittedClassifier, load_classifier
 from panelprep.operators.metrics import argmax_label, macro_metrics, probability_rmse
 from panelprep.operators.model import HIDDEN, score, train_mlp
 from panelprep.operators.sampling import entity_split, exact_split, hashed_split, with_random_rank
 from panelprep.operators.stage import checkpoint, ensure_checkpoint_dir
 from panelprep.plans import credit as C
 from panelprep.plans.panel_jobs import POS, clean_with_order, panel
+from panelprep.plans.upload_jobs import clean_uploaded_batches
 from panelprep.sources.csv import validate_schema, write_predictions
 
 SEED = 42
@@ -101,10 +103,11 @@ def one_hot_categories(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFA
     return slotted.select(POS, F.explode(F.array(*items)).alias("_e")).select(POS, "_e.*")
 
 
-def featurize(clean: DataFrame, fit: DataFrame | None = None, continuous: bool = False) -> DataFrame:
+def featurize(clean: DataFrame, fit: DataFrame | None = None, continuous: bool = False, levels: DataFrame | None = None) -> DataFrame:
     """Add ``features`` (one-hot blocks, optionally the scaled numeric
-    columns with nulls as 0) and ``label_index``; encoders fit on ``fit``."""
-    out = _slots(clean, fit)
+    columns with nulls as 0) and ``label_index``; encoders fit on ``fit``,
+    unless ``levels`` were fitted before."""
+    out = _slots(clean, fit) if levels is None else FT.with_level_slots(clean, CATEGORICAL, levels)
     feats = FT.onehot_features(CATEGORICAL)
     if continuous:
         out = FT.with_min_max_scaled(out, SCALED, fit)
@@ -124,16 +127,25 @@ def assemble_feature_vectors(spark: SparkSession, folder: str, cfg: ScaleConfig
 # ---------------------------------------------------------------------------
 
 
-def _train_and_score(data: DataFrame, hidden=HIDDEN, max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
-    """Fit on the 'train' rows, score the 'test' rows (keeps all columns).
-
-    ``data`` should be materialized: training reads it once per iteration.
-    """
+def _train(data: DataFrame, hidden=HIDDEN, max_iter: int = MAX_ITER, seed: int = SEED):
+    """The network fitted on the 'train' rows of ``data``, which is read once per iteration."""
     n_features = len(data.select("features").first()["features"])
     train = data.where((F.col("split") == "train") & F.col("label_index").isNotNull())
-    model = train_mlp(train, "features", "label_index", n_features, len(C.CLASSES), hidden, max_iter, seed)
-    scored = score(model, data.where(F.col("split") == "test"), "features", "proba")
-    return scored.withColumn("prediction", argmax_label(F.col("proba"), C.CLASSES))
+    return train_mlp(train, "features", "label_index", n_features, len(C.CLASSES), hidden, max_iter, seed)
+
+
+def _with_prediction(model, data: DataFrame) -> DataFrame:
+    return score(model, data, "features", "proba").withColumn("prediction", argmax_label(F.col("proba"), C.CLASSES))
+
+
+def _train_and_score(data: DataFrame, hidden=HIDDEN, max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
+    """Fit on the 'train' rows, score the 'test' rows (keeps all columns)."""
+    return _with_prediction(_train(data, hidden, max_iter, seed), data.where(F.col("split") == "test"))
+
+
+def _probabilities() -> list[Column]:
+    p = F.col("proba")
+    return [p[0].alias("p_good"), p[1].alias("p_poor"), p[2].alias("p_standard"), F.col("prediction")]
 
 
 def _evaluation(scored: DataFrame, n_train: int) -> DataFrame:
@@ -151,17 +163,50 @@ def _row_split(clean: DataFrame, seed: int = SEED) -> DataFrame:
     return exact_split(clean, seed, [POS], TEST_SHARE)
 
 
-def train_credit_classifier(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT, max_iter: int = MAX_ITER) -> DataFrame:
+def fit_credit_model(spark: SparkSession, folder: str, hidden=HIDDEN, max_iter: int = MAX_ITER, cfg: ScaleConfig = DEFAULT) -> tuple[FittedClassifier, DataFrame]:
+    """The credit-score model, and the rows it was trained and is tested on.
+
+    Category levels and column ranges are fitted on the whole cleaned panel,
+    the network on 80% of its rows.
+    """
+    clean = clean_table(spark, folder, cfg, [POS, "ID", "Credit_Score", *CATEGORICAL, *SCALED])
+    levels, ranges = FT.category_levels(clean, CATEGORICAL), FT.column_ranges(clean, SCALED)
+    data = checkpoint(featurize(_row_split(clean), levels=levels).select(POS, "ID", "Credit_Score", "split", "features", "label_index"))
+    return FittedClassifier(_train(data, hidden, max_iter), levels, ranges), data
+
+
+def train_credit_classifier(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAULT, max_iter: int = MAX_ITER, out: str | None = None) -> DataFrame:
     """Hold-out class probabilities of a 512-256-128-64 network trained on
-    80% of rows with one-hot features fitted on the whole cleaned table."""
-    data = checkpoint(_row_split(featurize(clean_table(spark, folder, cfg))))
-    scored = _train_and_score(data, max_iter=max_iter)
-    p = F.col("proba")
-    return scored.select(
-        POS, "ID", "Credit_Score",
-        p[0].alias("p_good"), p[1].alias("p_poor"), p[2].alias("p_standard"),
-        "prediction",
-    )
+    80% of rows with one-hot features fitted on the whole cleaned table.
+
+    With ``out``, the model is saved there with its levels and ranges.
+    """
+    fitted, data = fit_credit_model(spark, folder, max_iter=max_iter, cfg=cfg)
+    if out:
+        fitted.save(out)
+    return _with_prediction(fitted.model, data.where(F.col("split") == "test")).select(POS, "ID", "Credit_Score", *_probabilities())
+
+
+def score_records(fitted: FittedClassifier, clean: DataFrame) -> DataFrame:
+    """``clean`` records with ``p_good``, ``p_poor``, ``p_standard`` and ``prediction``.
+
+    A category that the model doesn't know encodes as all zeros.
+    """
+    scored = _with_prediction(fitted.model, featurize(clean, levels=fitted.levels))
+    return scored.select(*clean.columns, *_probabilities())
+
+
+def score_uploaded_records(spark: SparkSession, folder: str, out: str | None = None, cfg: ScaleConfig = DEFAULT, hidden=HIDDEN, max_iter: int = MAX_ITER) -> DataFrame:
+    """Predict the credit score of every record in accepted uploads.
+
+    Trains the model on the panel, saves it to ``out`` and scores with what is
+    read back from there, as later runs would with ``load_classifier`` alone.
+    """
+    path = _output_folder(spark, out, "credit-model")
+    fit_credit_model(spark, folder, hidden, max_iter, cfg)[0].save(path)
+    columns = [c for c in C.CLEAN_COLUMNS if c in ("ID", "Credit_Score", *CATEGORICAL)]
+    records = clean_uploaded_batches(spark, folder, cfg, columns)
+    return score_records(load_classifier(spark, path), records).drop(*CATEGORICAL).select("file_id", "line_no", "ID", "Credit_Score", "p_good", "p_poor", "p_standard", "prediction")
 
 
 def _metrics_run(data: DataFrame, max_iter: int) -> DataFrame:
