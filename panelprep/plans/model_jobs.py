@@ -134,13 +134,13 @@ def _train(data: DataFrame, hidden=HIDDEN, max_iter: int = MAX_ITER, seed: int =
     return train_mlp(train, "features", "label_index", n_features, len(C.CLASSES), hidden, max_iter, seed)
 
 
-def _with_prediction(model, data: DataFrame) -> DataFrame:
+def with_prediction(model, data: DataFrame) -> DataFrame:
     return score(model, data, "features", "proba").withColumn("prediction", argmax_label(F.col("proba"), C.CLASSES))
 
 
 def _train_and_score(data: DataFrame, hidden=HIDDEN, max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
     """Fit on the 'train' rows, score the 'test' rows (keeps all columns)."""
-    return _with_prediction(_train(data, hidden, max_iter, seed), data.where(F.col("split") == "test"))
+    return with_prediction(_train(data, hidden, max_iter, seed), data.where(F.col("split") == "test"))
 
 
 def _probabilities() -> list[Column]:
@@ -184,7 +184,7 @@ def train_credit_classifier(spark: SparkSession, folder: str, cfg: ScaleConfig =
     fitted, data = fit_credit_model(spark, folder, max_iter=max_iter, cfg=cfg)
     if out:
         fitted.save(out)
-    return _with_prediction(fitted.model, data.where(F.col("split") == "test")).select(POS, "ID", "Credit_Score", *_probabilities())
+    return with_prediction(fitted.model, data.where(F.col("split") == "test")).select(POS, "ID", "Credit_Score", *_probabilities())
 
 
 def score_records(fitted: FittedClassifier, clean: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def score_records(fitted: FittedClassifier, clean: DataFrame) -> DataFrame:
 
     A category that the model doesn't know encodes as all zeros.
     """
-    scored = _with_prediction(fitted.model, featurize(clean, levels=fitted.levels))
+    scored = with_prediction(fitted.model, featurize(clean, levels=fitted.levels))
     return scored.select(*clean.columns, *_probabilities())
 
 
@@ -202,7 +202,7 @@ def score_uploaded_records(spark: SparkSession, folder: str, out: str | None = N
     Trains the model on the panel, saves it to ``out`` and scores with what is
     read back from there, as later runs would with ``load_classifier`` alone.
     """
-    path = _output_folder(spark, out, "credit-model")
+    path = output_folder(spark, out, "credit-model")
     fit_credit_model(spark, folder, hidden, max_iter, cfg)[0].save(path)
     columns = [c for c in C.CLEAN_COLUMNS if c in ("ID", "Credit_Score", *CATEGORICAL)]
     records = clean_uploaded_batches(spark, folder, cfg, columns)
@@ -230,7 +230,7 @@ def train_customer_holdout(spark: SparkSession, folder: str, cfg: ScaleConfig =
     return _metrics_run(data, max_iter)
 
 
-def _output_folder(spark: SparkSession, out: str | None, name: str) -> str:
+def output_folder(spark: SparkSession, out: str | None, name: str) -> str:
     if out:
         return out
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -241,7 +241,7 @@ def export_predictions(spark: SparkSession, folder: str, out: str | None = None,
     return what was written.  Training and test row counts are logged."""
     data = checkpoint(_row_split(featurize(clean_table(spark, folder, cfg))))
     scored = checkpoint(_train_and_score(data, max_iter=max_iter))
-    path = _output_folder(spark, out, "predictions")
+    path = output_folder(spark, out, "predictions")
     write_predictions(scored.select("ID", F.col("prediction").alias("Credit_Score")), path)
     _report_split(data, path)
     written = spark.read.option("header", True).csv(path)
@@ -255,7 +255,7 @@ def credit_scoring_run(spark: SparkSession, folder: str, out: str | None = None,
     validate_schema([c for c in raw.columns if c != POS], C.RAW_COLUMNS)
     data = checkpoint(_row_split(featurize(checkpoint(C.clean_panel(raw, POS, (), cfg)))))
     scored = checkpoint(_train_and_score(data, max_iter=max_iter))
-    path = _output_folder(spark, out, "predictions")
+    path = output_folder(spark, out, "predictions")
     write_predictions(scored.select("ID", F.col("prediction").alias("Credit_Score")), path)
     n_train, _ = _report_split(data, path)
     return _evaluation(scored, n_train)
