@@ -11,6 +11,8 @@ MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
 #: Payloads from this size on are stored once; later copies refer to the first.
 REVISIT_BYTES = 1000
+#: What a revisit record means: the payload has the digest of the one it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def header(name: str, value: Column) -> Column:
@@ -33,10 +35,13 @@ def write_archives(df: DataFrame, path: str, key: str = "page_id", url: str = "u
     size = F.octet_length("body")
     revisit = (size >= least) & (F.col("first") != F.col("id"))
     stored = F.when(revisit, "").otherwise(F.col("body"))
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     record = F.concat(
         F.lit(MAGIC),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("id"), F.lit(">"))),
+        header("WARC-Date", now),
+        header("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
         header("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("first"), F.lit(">")))),
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),

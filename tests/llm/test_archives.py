@@ -1,5 +1,6 @@
 import hashlib
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,19 @@ def test_every_page_comes_back(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_records_have_the_mandatory_headers(spark, scratch):
+    df = spark.createDataFrame([(1, "u", BIG), (2, "u", BIG)], "page_id long, url string, html string").coalesce(1)
+    write_archives(df, f"{scratch}/warc")
+    heads = [r.value.split("\r\n\r\n")[0] for r in spark.read.option("lineSep", MAGIC).text(f"{scratch}/warc").collect() if r.value]
+    now = datetime.now(timezone.utc)
+    assert len(heads) == 2
+    for head in heads:
+        fields = dict(line.split(": ", 1) for line in head.splitlines())
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(fields)
+        assert abs((datetime.fromisoformat(fields["WARC-Date"]) - now).total_seconds()) < 600
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+
+
 def test_cut_file_and_empty_table(spark, scratch):
     write_archives(spark.createDataFrame([(1, "u", "abc"), (2, "u", "defghi")], "page_id long, url string, html string").coalesce(1), f"{scratch}/whole")
     part = next(f for f in os.listdir(f"{scratch}/whole") if f.startswith("part-"))

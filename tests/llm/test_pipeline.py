@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -34,3 +36,20 @@ def test_repeated_rows_and_null_ids(spark):
     clean = text["d"] + " [SECRET]"
     found = sorted(map(tuple, corpus_pipeline.redact_secrets(spark, docs, "").collect()), key=str)
     assert found == sorted([(i, clean, len(clean)) for i in (1, 1, 1, None, None)] + [(1, "plain", 5)], key=str)
+
+
+def test_other_columns_may_have_any_name(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").limit(60)
+    names = ["secrets", "hits", "toxicity", "items", "_row", "_others", "n_words", "a b`c", "component_id"]
+    more = docs.select("*", *[F.concat(F.lit(f"{i}-"), "doc_id").alias(n) for i, n in enumerate(names)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, more, small)
+        assert found.columns == more.columns
+        plain = {r.doc_id: r for r in stage(spark, docs, small).collect()}
+        rows = found.collect()
+        assert len(rows) == len(plain)
+        for r in rows:
+            assert tuple(r)[: len(docs.columns)] == tuple(plain[r.doc_id])
+            assert list(r)[len(docs.columns) :] == [f"{i}-{r.doc_id}" for i in range(len(names))]
+        assert stage(spark, more.limit(0), small).count() == 0
+    assert corpus_pipeline.pack_sequences(spark, more.limit(0), small).count() == 0
