@@ -21,7 +21,7 @@ from panelprep.llm.shingles import Shingler, mixed
 from panelprep.llm.tables import read_table, written
 
 #: Shingles that tasks count together before they report those that occur twice.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 #: Shingles in more than one of so many documents come last in the common order.  There are at
 #: most so many times the mean set size of them, which bounds the table that all tasks hold.
 COMMON_SHARE = 2000
@@ -29,8 +29,8 @@ COMMON_SHARE = 2000
 LIGHT_MOST = 12
 #: Documents of one inverted list that are compared at a time.
 LIST_BLOCK = 1000
-#: How often sets still apart are compared with one of their list before all are.
-TURNS = 2
+#: Lists of up to so many documents are compared without their sketches.
+FEW = 50
 #: Documents whose sets a task makes at a time.
 SLICE = 500
 #: Bits of the filter that picks the documents whose sets are compared.
@@ -177,7 +177,7 @@ def postings(df: DataFrame, width: int, rule: Rule, light: int, common: np.ndarr
                 size = len(own)
                 if not size or (name := set_id(own)) in seen:
                     continue
-                if len(seen) > 1_000_000:
+                if len(seen) > 200_000:
                     seen.clear()
                 seen.add(name)
                 if rule.partners(size)[-1] > light:
@@ -296,34 +296,28 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
     return written(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct(), "links")
 
 
-def unsettled(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """``lists`` (one row for each set in a list) with each set's ``root``, without lists whose sets are all in one group."""
-    lists = lists.drop("root").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    whole = Window.partitionBy("key")
-    rows = lists.withColumns({"low": F.min("root").over(whole), "high": F.max("root").over(whole)})
-    return written(rows.where("low < high").select("key", "set_id", "size", "at", "root", "low"), "unsettled")
-
-
-def beside_another(lists: DataFrame, turn: int, rule: Rule) -> DataFrame:
-    """Pairs of each list's sets with one that is not in its first group; which one changes with ``turn``."""
-    member = F.struct("set_id", "size", "at", "root")
-    picked = F.min_by(member, F.when(F.col("root") > F.col("low"), F.xxhash64("set_id", F.lit(turn))))
-    rows = lists.join(lists.groupBy("key").agg(picked.alias("one")), "key")
-    fits = can_be_similar(rule, F.col("size"), F.col("at"), F.col("one.size"), F.col("one.at"))
-    rows = rows.where(fits & (F.col("root") != F.col("one.root")))
-    return rows.select(F.least("set_id", "one.set_id").alias("a"), F.greatest("set_id", "one.set_id").alias("b")).distinct()
-
-
-def remaining_pairs(lists: DataFrame, classes: DataFrame, rule: Rule) -> DataFrame:
+def remaining_pairs(lists: DataFrame, groups: DataFrame, classes: DataFrame, rule: Rule) -> DataFrame:
     """Pairs that share a list but not yet a group, and whose sketches allow a link.
 
-    Lists are cut into blocks, and each task holds two of them.  Only pairs
-    that may be similar become rows.
+    ``lists`` has one row for each set in a list.  Lists whose sets are all in
+    one group are done.  The others are cut into blocks, two of which meet in a
+    task.  Only blocks where sizes and places allow a link are compared: short
+    ones pair by pair, and long ones by the sketches of their sets, so that only
+    pairs that these don't rule out become rows.
     """
-    blocks = lists.groupBy("key").agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks"))
-    rows = lists.join(blocks, "key").join(classes.select("set_id", "sketch"), "set_id")
-    rows = rows.withColumn("own", F.pmod("set_id", "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "size", "at", "root", "sketch")
+    lists = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    whole = Window.partitionBy("key")
+    rows = lists.select("*", F.min("root").over(whole).alias("low"), F.max("root").over(whole).alias("high"), F.count("*").over(whole).alias("n")).where("low < high")
+    rows = rows.withColumn("blocks", F.ceil(F.col("n") / LIST_BLOCK).cast("int")).withColumn("own", F.pmod("set_id", "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    member = F.struct("set_id", "size", "at", "root", "own")
+    rows = rows.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(F.collect_list(member).alias("list"))
+    fits = lambda x, y: (x["root"] != y["root"]) & can_be_similar(rule, x["size"], x["at"], y["size"], y["at"])
+    rows = written(rows.where(F.exists("list", lambda x: F.exists("list", lambda y: fits(x, y)))), "blocks")
+
+    partners = lambda x: F.transform(F.filter("list", lambda y: (x["set_id"] < y["set_id"]) & fits(x, y)), lambda y: y["set_id"])
+    few = rows.where(F.size("list") <= FEW).select(F.explode("list").alias("x"), "list").select(F.col("x.set_id").alias("a"), F.explode(partners(F.col("x"))).alias("b"))
+    rows = rows.where(F.size("list") > FEW).select("key", "i", "j", F.explode("list").alias("m")).select("key", "i", "j", "m.*").join(classes.select("set_id", "sketch"), "set_id")
 
     def near(block: pa.Table) -> pa.Table:
         ids, size, at, root, own = (block[c].to_numpy().astype(np.int64) for c in ("set_id", "size", "at", "root", "own"))
@@ -340,7 +334,7 @@ def remaining_pairs(lists: DataFrame, classes: DataFrame, rule: Rule) -> DataFra
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
 
-    return rows.groupBy("key", "i", "j").applyInArrow(near, "a long, b long").distinct()
+    return few.union(rows.groupBy("key", "i", "j").applyInArrow(near, "a long, b long")).distinct()
 
 
 def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: int = 75) -> DataFrame:
@@ -354,9 +348,9 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
 
     Equal sets are one from the start.  In each inverted list all sets are
     first compared with one of them, which ties most groups of copies
-    together, and a few times more with another that is still apart.  Then
-    whatever shares a list but no group is compared in full, so no link is
-    lost; only pairs whose sketches allow a link leave the tasks.
+    together.  Then whatever shares a list but no group yet is compared in
+    full, so no link is lost; only pairs whose sketches allow a link leave the
+    tasks.
     """
     rule = Rule(percent)
     df = df.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
@@ -387,15 +381,8 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     links = light_links.union(compared(stars, df, classes, width, rule))
     groups = connected(links)
     members = lists.select("key", "set_id", "size", "at").union(lists.where("opens").select("key", "first_id", "first_size", "first_at"))
-    tied = lambda groups, pairs: connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(pairs, df, classes, width, rule)))
-    rest = unsettled(members, groups)
-    for turn in range(TURNS):
-        if rest.isEmpty():
-            break
-        groups = tied(groups, beside_another(rest, turn, rule))
-        rest = unsettled(rest, groups)
-    if not rest.isEmpty():
-        groups = tied(groups, remaining_pairs(rest, classes, rule))
+    rest = remaining_pairs(members, groups, classes, rule)
+    groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(rest, df, classes, width, rule)))
 
     named = classes.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = named.groupBy("root").agg(F.min("id").alias("component_id"))
