@@ -7,11 +7,11 @@ The fingerprint spells the tree out: the root, then for each section the short
 hashes of its paragraphs.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelprep.llm.tables import bound
+
 #: Up to eight words with the blank or line end behind each; together the matches are the text.
 PARAGRAPH = r"(?:[^ \n]* ){0,7}[^ \n]*(?:[ \n]|$)"
 #: Hexadecimal digits that stand for a paragraph in the fingerprint.
@@ -48,11 +48,6 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(same, 1.0).otherwise(2.0 * F.size(F.array_intersect(x, y)) / F.greatest(F.size(x) + F.size(y), F.lit(1)))
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def same_start(a: Column, b: Column) -> Column:
     """How many entries two arrays have in common before they first differ."""
     first = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)

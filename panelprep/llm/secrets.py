@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.llm.tables import read_table, text_of, written
+from panelprep.llm.tables import bound, read_table, written
 
 #: A value said to be a secret; the value must have 6 characters.
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -23,6 +23,24 @@ BASE = ("assign", "access", "hex")
 SCOPE = 200
 
 
+SPANS = "array<struct<k:int,role:string,start:int,end:int>>"
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as each holds items.
+
+    Adding to an array or string copies it, which takes quadratic time for
+    texts with very many matches.  So blocks are built on their own first.
+    """
+
+    def cut(x: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(x))), F.lit(1)).cast("int")
+        last = F.greatest(F.ceil(F.size(x) / size) - 1, F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(x, i * size + 1, size))
+
+    return bound(items, cut)
+
+
 def spans_of(text: Column, kind: str) -> Column:
     """Leftmost non-overlapping matches of a kind: kind number, role, start and end in characters.
 
@@ -33,7 +51,7 @@ def spans_of(text: Column, kind: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     steps = F.zip_with(gaps, found, lambda g, m: F.struct(F.length(g).alias("gap"), F.length(m).alias("size"), m.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<k:int,role:string,start:int,end:int>>").alias("spans"))
+    none = F.array().cast(SPANS)
 
     def add(acc: Column, s: Column) -> Column:
         begin = acc["at"] + s["gap"]
@@ -44,9 +62,14 @@ def spans_of(text: Column, kind: str) -> Column:
             keep &= F.length(F.regexp_extract(s["match"], ASSIGN, 2)) >= 6
         return F.struct(F.coalesce(end, acc["at"]).alias("at"), F.when(keep, F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
 
-    spans = F.aggregate(steps, start, add, lambda acc: acc["spans"])
+    def add_block(acc: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(acc["at"].alias("at"), none.alias("spans")), add)
+        return bound(own, lambda o: F.struct(o["at"].alias("at"), F.array_append(acc["blocks"], o["spans"]).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    spans = F.aggregate(in_blocks(steps), start, add_block, lambda acc: F.flatten(acc["blocks"]))
     # Most texts have none, and one look is cheaper than taking them apart.
-    return F.when(F.rlike(text, F.lit(pattern)), spans).otherwise(start["spans"])
+    return F.when(F.rlike(text, F.lit(pattern)), spans).otherwise(none)
 
 
 def find_secrets(df: DataFrame, text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -65,15 +88,16 @@ def find_secrets(df: DataFrame, text: str = "text", scope: int = SCOPE) -> DataF
     """
     df = df.drop("secrets")
     others = [c for c in df.columns if c != text]
+    own = [F.col("`" + c.replace("`", "``") + "`").alias(f"c{i}") for i, c in enumerate(others)]
     parts = F.flatten(F.array(*[spans_of(F.coalesce(F.col(text), F.lit("")), kind) for kind in KINDS]))
-    rows = written(df.select(F.struct(*others).alias("row"), F.monotonically_increasing_id().alias("_id"), parts.alias("parts")), "secrets")
+    rows = written(df.select(F.struct(F.lit(0).alias("none"), *own).alias("row"), F.monotonically_increasing_id().alias("_id"), parts.alias("parts")), "secrets")
     weak = linked(rows.where(F.size("parts") > 1).select("_id", F.explode("parts").alias("p")).select("_id", "p.*"), scope)
     weak = weak.groupBy("_id").agg(F.collect_list(F.struct("k", "role", "start", "end")).alias("weak"))
     strong = F.filter("parts", lambda p: p["k"] < len(BASE))
-    key = F.sort_array(F.transform(F.concat(strong, F.coalesce("weak", F.array().cast("array<struct<k:int,role:string,start:int,end:int>>"))), lambda p: F.struct(p["start"], p["k"], p["end"])))
+    key = F.sort_array(F.transform(F.concat(strong, F.coalesce("weak", F.array().cast(SPANS))), lambda p: F.struct(p["start"], p["k"], p["end"])))
     names = F.array(*map(F.lit, KINDS))
     spans = F.transform(key, lambda p: F.struct(names[p["k"]].alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
-    return rows.join(weak, "_id", "left").select("row.*", spans.alias("secrets"))
+    return rows.join(weak, "_id", "left").select(*[F.col("row")[f"c{i}"].alias(c) for i, c in enumerate(others)], spans.alias("secrets"))
 
 
 def linked(parts: DataFrame, scope: int) -> DataFrame:
@@ -102,13 +126,21 @@ def linked(parts: DataFrame, scope: int) -> DataFrame:
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with each stretch that ``secrets`` cover replaced by ``mark``; spans may overlap."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def add(acc: Column, s: Column) -> Column:
-        before = F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(s["start"] >= acc["at"], before).otherwise(acc["out"]).alias("out"))
-
-    return F.aggregate(secrets, start, add, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+        # ``part`` is the text from ``base`` on that the block covers.
+        before = F.concat(acc["out"], F.substring(acc["part"], acc["at"] - acc["base"] + 1, s["start"] - acc["at"]), F.lit(mark))
+        out = F.when(s["start"] >= acc["at"], before).otherwise(acc["out"])
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"), acc["base"].alias("base"), acc["part"].alias("part"))
+
+    def add_block(acc: Column, block: Column) -> Column:
+        end = F.coalesce(F.array_max(F.transform(block, lambda s: s["end"])), F.lit(0))
+        part = F.substring(text, acc["at"] + 1, F.greatest(end - acc["at"], F.lit(0)))
+        start = F.struct(acc["at"].alias("at"), F.lit("").alias("out"), acc["at"].alias("base"), part.alias("part"))
+        return bound(F.aggregate(block, start, add), lambda o: F.struct(o["at"].alias("at"), F.array_append(acc["parts"], o["out"]).alias("parts")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(in_blocks(secrets), start, add_block, lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
 
 
 def written_spans(spans: Column) -> Column:

@@ -61,3 +61,11 @@ def test_redaction_covers_overlapping_spans(spark):
     df = spark.createDataFrame([(1, text), (2, "none"), (3, None)], "id long, text string")
     found = find_secrets(df).join(df, "id").select("id", redacted(F.col("text"), F.col("secrets")).alias("out"))
     assert {r.id: r.out for r in found.collect()} == {1: "é [SECRET] b [SECRET]", 2: "none", 3: None}
+
+
+def test_very_many_secrets_in_one_text(spark):
+    text = "é token=abc123 x " * 30000  # invented keys
+    df = spark.createDataFrame([(text,), ("token=abc123",), (None,)], "text string")
+    found = find_secrets(df.withColumn("t", F.col("text"))).select(F.size("secrets").alias("n"), redacted(F.col("t"), F.col("secrets")).alias("out")).collect()
+    assert sorted((r.n, r.out or "") for r in found) == [(0, ""), (1, "[SECRET]"), (30000, "é [SECRET] x " * 30000)]
+    assert find_secrets(df).columns == ["secrets"]
