@@ -296,9 +296,12 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
     return written(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct(), "links")
 
 
-def remaining_pairs(lists: DataFrame, groups: DataFrame, classes: DataFrame, rule: Rule) -> DataFrame:
+def remaining_pairs(lists: DataFrame, groups: DataFrame, classes: DataFrame, rule: Rule, nearest: bool) -> DataFrame:
     """Pairs that share a list but not yet a group, and whose sketches allow a link.
 
+    With ``nearest``, each set comes with one partner at most in each block: in
+    long ones that with the closest sketch.
+
     ``lists`` has one row for each set in a list.  Lists whose sets are all in
     one group are done.  The others are cut into blocks, two of which meet in a
     task.  Only blocks where sizes and places allow a link are compared: short
@@ -316,7 +319,8 @@ def remaining_pairs(lists: DataFrame, groups: DataFrame, classes: DataFrame, rul
     rows = written(rows.where(F.exists("list", lambda x: F.exists("list", lambda y: fits(x, y)))), "blocks")
 
     partners = lambda x: F.transform(F.filter("list", lambda y: (x["set_id"] < y["set_id"]) & fits(x, y)), lambda y: y["set_id"])
-    few = rows.where(F.size("list") <= FEW).select(F.explode("list").alias("x"), "list").select(F.col("x.set_id").alias("a"), F.explode(partners(F.col("x"))).alias("b"))
+    chosen = (lambda x: F.slice(F.sort_array(partners(x)), 1, 1)) if nearest else partners
+    few = rows.where(F.size("list") <= FEW).select(F.explode("list").alias("x"), "list").select(F.col("x.set_id").alias("a"), F.explode(chosen(F.col("x"))).alias("b"))
     rows = rows.where(F.size("list") > FEW).select("key", "i", "j", F.explode("list").alias("m")).select("key", "i", "j", "m.*").join(classes.select("set_id", "sketch"), "set_id")
 
     def near(block: pa.Table) -> pa.Table:
@@ -329,7 +333,10 @@ def remaining_pairs(lists: DataFrame, groups: DataFrame, classes: DataFrame, rul
             need = rule.overlap(size, size[k])
             some = np.flatnonzero(beyond & (root != root[k]) & (np.minimum(size - at, size[k] - at[k]) >= need))
             apart = np.abs(sketches[some] - sketches[k]).sum(axis=1)
-            some = some[apart <= size[some] + size[k] - 2 * need[some]]
+            spare = size[some] + size[k] - 2 * need[some] - apart
+            some, spare = some[spare >= 0], spare[spare >= 0]
+            if nearest and len(some):
+                some = some[[spare.argmax()]]
             found.append(np.sort(np.stack([np.full(len(some), ids[k]), ids[some]], axis=1), axis=1))
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
@@ -348,9 +355,10 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
 
     Equal sets are one from the start.  In each inverted list all sets are
     first compared with one of them, which ties most groups of copies
-    together.  Then whatever shares a list but no group yet is compared in
-    full, so no link is lost; only pairs whose sketches allow a link leave the
-    tasks.
+    together.  Next, each set is compared with one of another group in each of
+    its lists, which joins near copies that don't resemble the first of their
+    list.  Then whatever shares a list but no group yet is compared in full, so
+    no link is lost; only pairs whose sketches allow a link leave the tasks.
     """
     rule = Rule(percent)
     df = df.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
@@ -381,8 +389,9 @@ def group_similar(df: DataFrame, key: str, text: str, width: int = 5, percent: i
     links = light_links.union(compared(stars, df, classes, width, rule))
     groups = connected(links)
     members = lists.select("key", "set_id", "size", "at").union(lists.where("opens").select("key", "first_id", "first_size", "first_at"))
-    rest = remaining_pairs(members, groups, classes, rule)
-    groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(rest, df, classes, width, rule)))
+    for nearest in (True, False):
+        rest = remaining_pairs(members, groups, classes, rule, nearest)
+        groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(rest, df, classes, width, rule)))
 
     named = classes.select("set_id", "id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = named.groupBy("root").agg(F.min("id").alias("component_id"))
