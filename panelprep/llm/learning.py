@@ -36,9 +36,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
     """``text`` and ``label`` of up to ``rows`` labelled documents, chosen by a hash of the key.
 
     Written to the shared folder, as fitting reads it more than once.  Rows
-    with a null label or text do not take part.
+    with a null label or text do not take part.  A document counts once,
+    however often its row or its label is repeated; of different texts with one
+    key the first in order counts, and of different labels the highest.
     """
-    labels = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("label"))
+    labels = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(F.col(label).cast("int")).alias("label"))
     labels = labels.orderBy(F.xxhash64(key), key).limit(rows)
     found = docs.where(F.col(text).isNotNull()).select(key, F.col(text).cast("string").alias("text")).join(F.broadcast(labels), key)
-    return written(found.select("text", "label"), "sample")
+    return written(found.groupBy(key).agg(F.min("text").alias("text"), F.first("label").alias("label")).select("text", "label"), "sample")

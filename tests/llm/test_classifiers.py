@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from panelprep.llm.learning import labelled_sample
 from panelprep.llm.quality import learn_quality, score_quality
 from panelprep.llm.toxicity import ToxicityModel, fold, learn_toxicity, score_toxicity
 
@@ -45,6 +46,13 @@ def test_null_empty_and_unlabelled(spark, corpus):
             assert len(values) == 3 and all(0 <= v <= 1 for v in values) and values[0] == values[1]
 
 
+def test_a_repeated_document_counts_once_in_the_sample(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)] + [(4, "c")] * 500, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (5, 1), (2, None)] + [(4, 1)] * 20, "doc_id long, toxic int")
+    found = labelled_sample(docs, labels, "doc_id", "text", "toxic", 5)
+    assert sorted(map(tuple, found.collect())) == [("a", 0), ("b", 1), ("c", 1)]
+
+
 def test_folding_and_exceptions():
     assert fold("Gr1nt, gгrint ЅО".encode()).split() == [b"grint", "gгrint".encode(), b"so"]
     model = ToxicityModel({b" grint ": 3.0}, ("grint berry",), [0, 1, 1])
