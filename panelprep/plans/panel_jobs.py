@@ -294,22 +294,23 @@ def max_customer_mad(spark: SparkSession, folder: str, cfg: ScaleConfig = DEFAUL
 
 
 def customer_modes(spark: SparkSession, folder: str) -> DataFrame:
-    """All most frequent delayed-payment values and behaviour codes."""
-    df = C.parse_panel(panel(spark, folder))
-    customers = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).select(KEY)
+    """All most frequent delayed-payment values and behaviour codes.
 
-    def modes(value: str, out: str) -> DataFrame:
-        counts = df.where(F.col(value).isNotNull()).groupBy(KEY, value).agg(F.count(F.lit(1)).alias("_c"))
-        tops = counts.groupBy(KEY).agg(F.max("_c").alias("_t"))
-        chosen = counts.join(tops, KEY).where(F.col("_c") == F.col("_t"))
-        return chosen.groupBy(KEY).agg(F.array_sort(F.collect_list(value)).alias(out))
+    Both columns are counted together.  Values with equal counts are gathered,
+    and each customer keeps those with the highest count; rows without a
+    customer form a group of their own.
+    """
+    delayed, behaviour = F.col("Num_of_Delayed_Payment").cast("double"), F.col("Payment_Behaviour")
+    none = lambda kind: F.lit(None).cast(kind)
+    cells = F.array(F.struct(delayed.alias("delayed"), none("string").alias("behaviour")), F.struct(none("double").alias("delayed"), behaviour.alias("behaviour")))
+    counts = C.parse_panel(panel(spark, folder)).select(KEY, F.explode(cells).alias("cell")).select(KEY, "cell.*").groupBy(KEY, "delayed", "behaviour").agg(F.count(F.lit(1)).alias("n"))
+    ties = counts.groupBy(KEY, "n").agg(F.collect_list("delayed").alias("delayed"), F.collect_list("behaviour").alias("behaviour"))
 
-    out = customers.join(modes("Num_of_Delayed_Payment", "delayed_modes"), KEY, "left").join(modes("Payment_Behaviour", "behaviour_modes"), KEY, "left")
-    return out.select(
-        KEY,
-        F.coalesce("delayed_modes", F.array().cast("array<double>")).alias("delayed_modes"),
-        F.coalesce("behaviour_modes", F.array().cast("array<string>")).alias("behaviour_modes"),
-    )
+    def modes(values: str, kind: str) -> Column:
+        top = F.max_by(values, F.when(F.size(values) > 0, F.col("n")))
+        return F.coalesce(F.array_sort(top), F.array().cast(f"array<{kind}>"))
+
+    return ties.groupBy(KEY).agg(modes("delayed", "double").alias("delayed_modes"), modes("behaviour", "string").alias("behaviour_modes"))
 
 
 def income_min_mode(spark: SparkSession, folder: str) -> DataFrame:
