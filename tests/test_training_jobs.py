@@ -12,3 +12,10 @@ def test_exported_predictions_are_those_of_the_test_rows(spark, small, scratch):
     test_ids = M.split_train_test(spark, small).where("split = 'test'").select("ID")
     assert sorted(r.ID for r in got.collect()) == sorted(r.ID for r in test_ids.collect())
     assert got.where("Credit_Score in ('Good', 'Poor', 'Standard')").count() == got.count()
+
+
+def test_every_test_row_is_scored_once(spark, small):
+    got = M.train_credit_classifier(spark, small, max_iter=2).collect()
+    test_rows = M.split_train_test(spark, small).where("split = 'test'").select("_c0", "ID")
+    assert sorted((r._c0, r.ID) for r in got) == sorted((r._c0, r.ID) for r in test_rows.collect())
+    assert all(r.p_good + r.p_poor + r.p_standard == pytest.approx(1, abs=1e-6) for r in got)
