@@ -19,3 +19,9 @@ def test_every_test_row_is_scored_once(spark, small):
     test_rows = M.split_train_test(spark, small).where("split = 'test'").select("_c0", "ID")
     assert sorted((r._c0, r.ID) for r in got) == sorted((r._c0, r.ID) for r in test_rows.collect())
     assert all(r.p_good + r.p_poor + r.p_standard == pytest.approx(1, abs=1e-6) for r in got)
+
+
+def test_customer_holdout_counts_the_rows_of_both_sides(spark, small):
+    got = M.train_customer_holdout(spark, small, max_iter=2).first()
+    sides = {r.split: r["count"] for r in M.split_by_customer(spark, small).groupBy("split").count().collect()}
+    assert (got.n_train, got.n_test) == (sides["train"], sides["test"]) and 0 <= got.accuracy <= 1
