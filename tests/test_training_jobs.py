@@ -25,3 +25,9 @@ def test_customer_holdout_counts_the_rows_of_both_sides(spark, small):
     got = M.train_customer_holdout(spark, small, max_iter=2).first()
     sides = {r.split: r["count"] for r in M.split_by_customer(spark, small).groupBy("split").count().collect()}
     assert (got.n_train, got.n_test) == (sides["train"], sides["test"]) and 0 <= got.accuracy <= 1
+
+
+def test_training_with_continuous_features_splits_the_rows(spark, small):
+    got = M.train_with_continuous_features(spark, small, max_iter=2).first()
+    n = spark.read.parquet(f"{small}/credit_months.parquet").count()
+    assert (got.n_test, got.n_train) == (math.ceil(0.2 * n), n - math.ceil(0.2 * n)) and 0 <= got.rmse <= 1
