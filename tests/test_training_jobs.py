@@ -31,3 +31,8 @@ def test_training_with_continuous_features_splits_the_rows(spark, small):
     got = M.train_with_continuous_features(spark, small, max_iter=2).first()
     n = spark.read.parquet(f"{small}/credit_months.parquet").count()
     assert (got.n_test, got.n_train) == (math.ceil(0.2 * n), n - math.ceil(0.2 * n)) and 0 <= got.rmse <= 1
+
+
+def test_uploads_are_scored_by_the_full_network(spark, small, scratch):
+    got = M.score_uploaded_records(spark, small, scratch, max_iter=2).select("file_id", "line_no").collect()
+    assert sorted(got) == sorted(M.clean_uploaded_batches(spark, small, columns=["ID"]).select("file_id", "line_no").collect())
