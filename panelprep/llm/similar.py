@@ -29,8 +29,10 @@ COMMON_SHARE = 2000
 LIGHT_MOST = 12
 #: Documents of one inverted list that are compared at a time.
 LIST_BLOCK = 1000
-#: Lists of up to so many documents are compared without their sketches.
+#: Lists of up to so many documents are compared many at a time.
 FEW = 50
+#: Pairs whose sketches are compared at a time.
+SKETCHED = 20_000
 #: Documents whose sets a task makes at a time.
 SLICE = 500
 #: Bits of the filter that picks the documents whose sets are compared.
@@ -296,17 +298,44 @@ def compared(pairs: DataFrame, df: DataFrame, classes: DataFrame, width: int, ru
     return written(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct(), "links")
 
 
+def near_in_short_lists(batches: Iterator[pa.RecordBatch], rule: Rule, nearest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a``, ``b`` of different groups within each ``list`` that sizes, places and sketches allow to be similar."""
+    for batch in batches:
+        lists = batch.column(0)
+        sets = lists.flatten()
+        ids, size, at, root = (sets.field(c).to_numpy().astype(np.int64) for c in ("set_id", "size", "at", "root"))
+        # Each set meets those after it in its list.
+        n = lists.value_lengths().to_numpy()
+        after = np.repeat(np.cumsum(n), n) - np.arange(len(ids)) - 1
+        x = np.repeat(np.arange(len(ids)), after)
+        y = x + 1 + np.arange(len(x)) - np.repeat(np.cumsum(after) - after, after)
+        need = rule.overlap(size[x], size[y])
+        fits = (root[x] != root[y]) & (np.minimum(size[x] - at[x], size[y] - at[y]) >= need)
+        x, y, spare = x[fits], y[fits], (size[x] + size[y] - 2 * need)[fits]
+        sketches = np.frombuffer(b"".join(sets.field("sketch").to_pylist()), dtype=np.uint8).reshape(-1, 256)
+        for i in range(0, len(x), SKETCHED):
+            part = slice(i, i + SKETCHED)
+            spare[part] -= np.abs(sketches[x[part]].astype(np.int16) - sketches[y[part]]).sum(axis=1)
+        x, y, spare = x[spare >= 0], y[spare >= 0], spare[spare >= 0]
+        if nearest:
+            order = np.lexsort((-spare, x))
+            order = order[np.unique(x[order], return_index=True)[1]]
+            x, y = x[order], y[order]
+        pairs = np.unique(np.sort(np.stack([ids[x], ids[y]], axis=1), axis=1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
 def remaining_pairs(lists: DataFrame, groups: DataFrame, classes: DataFrame, rule: Rule, nearest: bool) -> DataFrame:
     """Pairs that share a list but not yet a group, and whose sketches allow a link.
 
-    With ``nearest``, each set comes with one partner at most in each block: in
-    long ones that with the closest sketch.
+    With ``nearest``, each set comes with one partner at most in each block, that
+    with the closest sketch.
 
     ``lists`` has one row for each set in a list.  Lists whose sets are all in
     one group are done.  The others are cut into blocks, two of which meet in a
-    task.  Only blocks where sizes and places allow a link are compared: short
-    ones pair by pair, and long ones by the sketches of their sets, so that only
-    pairs that these don't rule out become rows.
+    task.  Only blocks where sizes and places allow a link are compared, many
+    short ones at a time and long ones each on its own.  Only pairs that the
+    sketches of their sets don't rule out become rows.
     """
     lists = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     whole = Window.partitionBy("key")
@@ -318,10 +347,12 @@ def remaining_pairs(lists: DataFrame, groups: DataFrame, classes: DataFrame, rul
     fits = lambda x, y: (x["root"] != y["root"]) & can_be_similar(rule, x["size"], x["at"], y["size"], y["at"])
     rows = written(rows.where(F.exists("list", lambda x: F.exists("list", lambda y: fits(x, y)))), "blocks")
 
-    partners = lambda x: F.transform(F.filter("list", lambda y: (x["set_id"] < y["set_id"]) & fits(x, y)), lambda y: y["set_id"])
-    chosen = (lambda x: F.slice(F.sort_array(partners(x)), 1, 1)) if nearest else partners
-    few = rows.where(F.size("list") <= FEW).select(F.explode("list").alias("x"), "list").select(F.col("x.set_id").alias("a"), F.explode(chosen(F.col("x"))).alias("b"))
-    rows = rows.where(F.size("list") > FEW).select("key", "i", "j", F.explode("list").alias("m")).select("key", "i", "j", "m.*").join(classes.select("set_id", "sketch"), "set_id")
+    def members(rows: DataFrame) -> DataFrame:
+        return rows.select("key", "i", "j", F.explode("list").alias("m")).select("key", "i", "j", "m.*").join(classes.select("set_id", "sketch"), "set_id")
+
+    few = members(rows.where(F.size("list") <= FEW)).groupBy("key", "i", "j").agg(F.collect_list(F.struct("set_id", "size", "at", "root", "sketch")).alias("list"))
+    few = few.select("list").mapInArrow(lambda batches: near_in_short_lists(batches, rule, nearest), "a long, b long")
+    rows = members(rows.where(F.size("list") > FEW))
 
     def near(block: pa.Table) -> pa.Table:
         ids, size, at, root, own = (block[c].to_numpy().astype(np.int64) for c in ("set_id", "size", "at", "root", "own"))

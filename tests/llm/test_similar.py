@@ -2,10 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from panelprep.llm import similar
 from panelprep.llm.components import connected
-from panelprep.llm.similar import Rule, group_similar, least_apart, parities
+from panelprep.llm.similar import Rule, group_similar, least_apart, near_in_short_lists, parities, sketch
 
 
 def shingles(text):
@@ -83,6 +85,25 @@ def test_parities_never_rule_out_a_similar_pair():
                 assert least_apart(parities(x), parities(y)) == least_apart(parities(y), parities(x)) <= apart
 
 
+@pytest.mark.parametrize("block", [3, 20_000])
+def test_short_lists_give_only_pairs_with_close_sketches(monkeypatch, block):
+    monkeypatch.setattr(similar, "SKETCHED", block)
+    rng = np.random.default_rng(5)
+    base = [rng.integers(0, 2**63, 100, dtype=np.uint64) * np.uint64(2) for _ in range(12)]
+    near = [np.concatenate([b[:95], rng.integers(0, 2**63, 5, dtype=np.uint64)]) for b in base[:3]]
+    row = lambda i, s, root=None: {"set_id": i, "size": len(s), "at": 0, "root": i if root is None else root, "sketch": sketch(s)}
+    first = [row(i, s) for i, s in enumerate(base)] + [row(100 + i, s) for i, s in enumerate(near)]
+    second = [row(200, base[0]), row(201, near[0], 200), row(202, near[0])]
+    kind = pa.list_(pa.struct([("set_id", pa.int64()), ("size", pa.int32()), ("at", pa.int32()), ("root", pa.int64()), ("sketch", pa.binary())]))
+    batch = pa.RecordBatch.from_arrays([pa.array([first, [], second, [row(300, base[5])]], kind)], ["list"])
+
+    def pairs(nearest):
+        return [tuple(r.values()) for out in near_in_short_lists(iter([batch]), Rule(75), nearest) for r in out.to_pylist()]
+
+    assert pairs(False) == [(0, 100), (1, 101), (2, 102), (200, 202), (201, 202)]
+    assert pairs(True) == [(0, 100), (1, 101), (2, 102), (200, 202), (201, 202)]
+
+
 def test_empty_table(spark):
     assert group_similar(spark.createDataFrame([], "k long, t string"), "k", "t").count() == 0
 
