@@ -16,6 +16,9 @@ class ScaleConfig:
         window over one partition.
     chunk_rows
         Target number of rows per segment of a hot entity.
+    task_rows
+        Rows per task, on average, when rows are grouped by entity.  More rows
+        make more tasks, so that the memory of one doesn't grow with the table.
     max_hot_keys
         Upper bound on the number of entities treated as hot.  The hot-key
         table is broadcast, so this bounds its size.  Entities beyond the
@@ -32,6 +35,7 @@ class ScaleConfig:
 
     hot_rows: int = 50_000
     chunk_rows: int = 50_000
+    task_rows: int = 100_000
     max_hot_keys: int = 4096
     max_segments: int = 100_000
     quantile_accuracy: int = 10_000

@@ -82,25 +82,21 @@ def _all_present(keys) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def hot_keys(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT) -> DataFrame:
-    """The hot entities: at most ``cfg.max_hot_keys`` rows, largest first."""
+def hot_keys(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT) -> tuple[int, DataFrame | None]:
+    """The number of rows, and the hot entities if there are any.
+
+    Those are a local table of at most ``cfg.max_hot_keys`` rows, largest first.
+    """
     keys = list(keys)
-    sizes = (
-        df.where(_all_present(keys))
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_hot_n"),
-            F.min(pos).alias("_hot_lo"),
-            F.max(pos).alias("_hot_hi"),
-        )
-    )
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_hot_n"), F.min(pos).alias("_hot_lo"), F.max(pos).alias("_hot_hi"))
     nseg = F.least(F.lit(cfg.max_segments), F.ceil(F.col("_hot_n") / F.lit(cfg.chunk_rows)))
-    return (
-        sizes.where(F.col("_hot_n") > F.lit(cfg.hot_rows))
-        .orderBy(F.desc("_hot_n"))
-        .limit(cfg.max_hot_keys)
-        .withColumn("_hot_nseg", F.greatest(F.lit(1), nseg).cast("long"))
-    )
+    hot = F.struct("_hot_n", *keys, "_hot_lo", "_hot_hi", F.greatest(F.lit(1), nseg).cast("long").alias("_hot_nseg"))
+    is_hot = _all_present(keys) & (F.col("_hot_n") > F.lit(cfg.hot_rows))
+    largest = F.slice(F.sort_array(F.collect_list(F.when(is_hot, hot)), asc=False), 1, cfg.max_hot_keys)
+    found = sizes.agg(F.coalesce(F.sum("_hot_n"), F.lit(0)).alias("rows"), largest.alias("largest"))
+    row = found.first()
+    schema = found.schema["largest"].dataType.elementType
+    return row["rows"], df.sparkSession.createDataFrame(row["largest"], schema).drop("_hot_n") if row["largest"] else None
 
 
 def by_size(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str = SEG) -> list[tuple[DataFrame, Entity]]:
@@ -119,13 +115,13 @@ def by_size(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str
     keys = tuple(keys)
     present = _all_present(keys)
     no_key = F.lit(-1) - F.col(pos).cast("long")
-    # at most cfg.max_hot_keys summary rows (key, order range, segment count)
-    found = hot_keys(df, keys, pos, cfg).drop("_hot_n")
-    rows = found.collect()
-    if not rows:
+    n_rows, hot = hot_keys(df, keys, pos, cfg)
+    tasks = -(-n_rows // cfg.task_rows)
+    # the session's own number of tasks is enough for smaller tables
+    number = [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    if hot is None:
         out = df.withColumn(seg, F.when(~present, no_key).otherwise(F.lit(0).cast("long"))).withColumn(HOT, F.lit(False))
-        return [(out.repartition(*keys, seg), Entity(keys, pos, cfg, seg, False))]
-    hot = df.sparkSession.createDataFrame(rows, found.schema)
+        return [(out.repartition(*number, *keys, seg), Entity(keys, pos, cfg, seg, False))]
     joined = df.join(F.broadcast(hot), list(keys), "left")
     span = (F.col("_hot_hi") - F.col("_hot_lo") + F.lit(1)).cast("double") / F.col("_hot_nseg")
     offset = (F.col(pos) - F.col("_hot_lo")).cast("double")
@@ -140,7 +136,7 @@ def by_size(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str
         .drop("_hot_lo", "_hot_hi", "_hot_nseg")
     )
     return [
-        (out.where(F.col(HOT) == is_hot).repartition(*keys, seg), Entity(keys, pos, cfg, seg, is_hot))
+        (out.where(F.col(HOT) == is_hot).repartition(*number, *keys, seg), Entity(keys, pos, cfg, seg, is_hot))
         for is_hot in (False, True)
     ]
 

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from panelprep.config import ScaleConfig
-from panelprep.operators.entity import exact_medians
+from panelprep.operators.entity import by_size, exact_medians
 from panelprep.plans import credit as C
 
 DEFAULTS = {
@@ -226,3 +226,9 @@ def test_clean_of_some_columns_leaves_out_the_rest(spark, small):
     from panelprep.plans.panel_jobs import clean_with_order
 
     assert clean_with_order(spark, small, columns=["Customer_ID", "Age"]).columns == ["_c0", "Customer_ID", "Age"]
+
+
+def test_large_tables_are_grouped_in_more_tasks(spark):
+    rows = spark.range(100).selectExpr("id AS pos", "id DIV 4 AS customer")
+    (df, _), = by_size(rows, ["customer"], "pos", ScaleConfig(task_rows=5))
+    assert df.rdd.getNumPartitions() == 20
