@@ -33,6 +33,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from panelprep.config import DEFAULT, ScaleConfig
 from panelprep.operators.stage import checkpoint
@@ -50,6 +51,8 @@ class Entity:
     cfg: ScaleConfig = DEFAULT
     seg: str = SEG
     has_hot: bool = False
+    #: the rows are stored, so that statistics can read them again
+    stored: bool = False
 
     @property
     def group(self):
@@ -153,8 +156,8 @@ def segment(df: DataFrame, keys, pos: str, cfg: ScaleConfig = DEFAULT, seg: str
 
 
 def settled(df: DataFrame, ent: Entity) -> DataFrame:
-    """``df``, materialized if hot entities are about to be read apart from their rows."""
-    return checkpoint(df) if ent.has_hot else df
+    """``df``, materialized if hot entities are about to be read apart from their rows and it isn't stored yet."""
+    return checkpoint(df) if ent.has_hot and not ent.stored else df
 
 
 # ---------------------------------------------------------------------------
@@ -297,46 +300,97 @@ def with_group_stats(
     return _attach_hot(df, ent, hot, list(win))
 
 
-def with_mode_stats(df: DataFrame, ent: Entity, value: Column, prefix: str, numeric: bool = True) -> DataFrame:
-    """Add the mode statistics of ``value`` per entity.
+def middle(ordered: Column) -> Column:
+    """The median of a sorted array without nulls, null if it is empty."""
+    low, high = F.get(ordered, F.floor((F.size(ordered) - 1) / 2).cast("int")), F.get(ordered, F.floor(F.size(ordered) / 2).cast("int"))
+    return F.when(low == high, low).otherwise(low * 0.5 + high * 0.5)
 
-    Columns: ``<prefix>_n_modes`` (how many values share the top count),
-    ``<prefix>_min_mode``, and for numbers ``<prefix>_mean_modes`` and
-    ``<prefix>_median_modes`` (mean and median of the distinct modes).
-    Each mode value occurs exactly top-count times, so statistics over the
-    rows holding a mode equal those over the distinct modes.
-    """
-    v = f"_{prefix}_v"
-    cnt, top = f"_{prefix}_cnt", f"_{prefix}_top"
-    df = settled(df.withColumn(v, value), ent)
-    df = df.withColumn(cnt, F.count(F.col(v)).over(ent.sub(F.col(v))))
-    df = df.withColumn(top, F.max(F.when(F.col(v).isNotNull(), F.col(cnt))).over(ent.group))
-    is_mode = F.col(v).isNotNull() & (F.col(cnt) == F.col(top))
-    out = {
-        f"{prefix}_n_modes": (F.count(F.when(is_mode, 1)).over(ent.group) / F.col(top)).cast("long"),
-        f"{prefix}_min_mode": F.min(F.when(is_mode, F.col(v))).over(ent.group),
-    }
-    if numeric:
-        out[f"{prefix}_mean_modes"] = F.avg(F.when(is_mode, F.col(v))).over(ent.group)
-        out[f"{prefix}_median_modes"] = F.median(F.when(is_mode, F.col(v))).over(ent.group)
-    df = df.withColumns(out)
-    if not ent.has_hot:
-        return df.drop(v, cnt, top)
 
+def longest_run(ordered: Column) -> Column:
+    """How often the most frequent value of a sorted array occurs."""
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("longest"))
+
+    def step(run: Column, value: Column) -> Column:
+        # a run grows past the longest one only if the value that many places back is the same
+        longer = value.eqNullSafe(F.get(ordered, run["at"] - run["longest"]))
+        return F.struct((run["at"] + 1).alias("at"), (run["longest"] + longer.cast("int")).alias("longest"))
+
+    return F.aggregate(ordered, start, step, lambda run: run["longest"])
+
+
+def with_statistics(df: DataFrame, ent: Entity, medians=(), mads=(), modes=()) -> DataFrame:
+    """Add exact statistics of many columns per entity, nulls ignored.
+
+    ``_m_<c>`` is the median of a column in ``medians``.  For those that are in
+    ``mads`` too, ``_d_<c>`` is the median distance from it and ``_e_<c>`` the
+    largest.  For a column in ``modes``, ``_n_<c>`` counts the most frequent
+    values, ``_min_<c>`` is the smallest of them, and for numbers ``_mean_<c>``
+    and ``_mid_<c>`` are their mean and median.
+
+    The rows of an ordinary entity are gathered once for all of them.
+    """
+    if not (medians or modes):
+        return df
+    numbers = {f.name for f in df.schema if isinstance(f.dataType, NumericType)}
+    if ent.has_hot:
+        return _with_hot_statistics(settled(df, ent), ent, medians, mads, modes, numbers)
+    group = [*ent.keys, ent.seg]
+    rest = [c for c in df.columns if c not in group]
+    df = df.groupBy(*group).agg(F.collect_list(F.struct(*rest)).alias("_rows"))
+    known = lambda c: F.filter(F.col("_rows")[c], lambda x: x.isNotNull())
+    number = lambda c: known(c).cast("array<double>") if c in numbers else known(c)
+    df = df.withColumns({f"_a_{c}": F.sort_array(number(c)) for c in dict.fromkeys([*medians, *modes])})
+    df = df.withColumns({f"_m_{c}": middle(F.col(f"_a_{c}")) for c in medians} | {f"_top_{c}": longest_run(F.col(f"_a_{c}")) for c in modes})
+
+    def away(c: str) -> Column:
+        return F.sort_array(F.transform(f"_a_{c}", lambda x: F.abs(x - F.col(f"_m_{c}"))))
+
+    def most_frequent(c: str) -> Column:
+        return F.filter(f"_a_{c}", lambda x, i: x.eqNullSafe(F.get(F.col(f"_a_{c}"), i + F.col(f"_top_{c}") - 1)))
+
+    df = df.withColumns({f"_away_{c}": away(c) for c in mads} | {f"_modes_{c}": most_frequent(c) for c in modes})
+    out = {f"_m_{c}": F.col(f"_m_{c}") for c in medians}
+    for c in mads:
+        out |= {f"_d_{c}": middle(F.col(f"_away_{c}")), f"_e_{c}": F.try_element_at(f"_away_{c}", F.lit(-1))}
+    for c in modes:
+        found = F.col(f"_modes_{c}")
+        out |= {f"_n_{c}": F.size(found).cast("long"), f"_min_{c}": F.get(found, F.lit(0))}
+        if c in numbers:
+            total = F.aggregate(found, F.lit(0.0), lambda a, x: a + x)
+            out |= {f"_mean_{c}": F.when(F.size(found) > 0, total / F.size(found)), f"_mid_{c}": middle(found)}
+    return df.select(*group, "_rows", *[v.alias(n) for n, v in out.items()]).select(*group, *out, F.inline("_rows"))
+
+
+def _with_hot_statistics(df: DataFrame, ent: Entity, medians, mads, modes, numbers) -> DataFrame:
+    """``with_statistics`` of large entities, by aggregation over all tasks."""
     keys = list(ent.keys)
-    counts = ent.hot_rows(df).where(F.col(v).isNotNull()).groupBy(*keys, v).agg(F.count(F.lit(1)).alias(cnt))
-    tops = counts.groupBy(*keys).agg(F.max(cnt).alias(top))
-    modes = counts.join(F.broadcast(tops), keys).where(F.col(cnt) == F.col(top))
-    summary = modes.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("long").alias(f"{prefix}_n_modes"),
-        F.min(v).alias(f"{prefix}_min_mode"),
-        *([F.avg(v).alias(f"{prefix}_mean_modes")] if numeric else []),
-    )
-    if numeric:
-        med = exact_medians(modes.select(*keys, F.col(v).cast("double").alias("_v")), keys, "_v", ent.cfg.quantile_accuracy)
-        summary = summary.join(med.withColumnRenamed("_med", f"{prefix}_median_modes"), keys, "left")
-    df = _attach_hot(df, ent, summary, list(out))
-    return df.drop(v, cnt, top)
+    if medians:
+        found = hot_medians(df, ent, {f"_m_{c}": F.col(c) for c in medians})
+        df = df.join(F.broadcast(checkpoint(found)), keys, "left")
+    if mads:
+        away = {c: F.abs(F.col(c) - F.col(f"_m_{c}")) for c in mads}
+        far = df.groupBy(*keys).agg(*[F.max(away[c]).alias(f"_e_{c}") for c in mads])
+        found = far.join(hot_medians(df, ent, {f"_d_{c}": away[c] for c in mads}), keys, "left")
+        df = df.join(F.broadcast(checkpoint(found)), keys, "left")
+    if modes:
+        found = reduce(lambda a, b: a.join(b, keys, "full"), [_hot_modes(df, ent, c, c in numbers) for c in modes])
+        df = df.join(F.broadcast(checkpoint(found)), keys, "left")
+    return df
+
+
+def _hot_modes(df: DataFrame, ent: Entity, c: str, numeric: bool) -> DataFrame:
+    """One row per large entity: the mode statistics of column ``c``."""
+    keys = list(ent.keys)
+    value = F.col(c).cast("double") if numeric else F.col(c)
+    counts = df.where(F.col(c).isNotNull()).groupBy(*keys, value.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+    tops = counts.groupBy(*keys).agg(F.max("_cnt").alias("_top"))
+    modes = counts.join(F.broadcast(tops), keys).where(F.col("_cnt") == F.col("_top"))
+    mean = [F.avg("_v").alias(f"_mean_{c}")] if numeric else []
+    summary = modes.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_n_{c}"), F.min("_v").alias(f"_min_{c}"), *mean)
+    if not numeric:
+        return summary
+    med = exact_medians(modes.select(*keys, "_v"), keys, "_v", ent.cfg.quantile_accuracy)
+    return summary.join(med.withColumnRenamed("_med", f"_mid_{c}"), keys, "left")
 
 
 # ---------------------------------------------------------------------------

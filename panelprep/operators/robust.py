@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelprep.operators.entity import Entity, global_stats, with_group_stats
+from panelprep.operators.entity import HOT, Entity, global_stats, with_group_stats, with_statistics
 
 INF = float("inf")
 
@@ -79,17 +79,10 @@ def fallback_aggs(ent: Entity, cols) -> dict[str, Column]:
     return {f"_F_{n}": F.max(F.when(ent.has_key, F.col(f"_d_{n}"))) for n in cols}
 
 
-def fallback_row(df: DataFrame, ent: Entity, cols: dict[str, Column]) -> DataFrame:
-    """One row of ``_F_<name>`` fallback divisors over ``df``."""
-    df = df.withColumns({f"_x_{n}": c.cast("double") for n, c in cols.items()})
-    df = with_group_stats(df, ent, medians={f"_m_{n}": F.col(f"_x_{n}") for n in cols})
-    df = with_group_stats(df, ent, medians={f"_d_{n}": F.abs(F.col(f"_x_{n}") - F.col(f"_m_{n}")) for n in cols})
-    return df.agg(*[a.alias(n) for n, a in fallback_aggs(ent, cols).items()])
-
-
-def robust_columns(names) -> list[str]:
-    """The helper columns ``with_robust_scores`` adds for ``names``."""
-    return [f"_{p}_{n}" for n in names for p in ("x", "m", "e", "d", "F", "z")]
+def fallback_row(df: DataFrame, ent: Entity, names) -> DataFrame:
+    """One row of ``_F_<name>`` fallback divisors over ``df``, a table from ``by_size``."""
+    df = with_statistics(df.select(*ent.keys, ent.seg, HOT, *names), ent, names, names)
+    return df.agg(*[a.alias(n) for n, a in fallback_aggs(ent, names).items()])
 
 
 def mask_where(value: Column, z: Column, threshold: float, two_sided: bool) -> Column:

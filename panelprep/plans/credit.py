@@ -14,6 +14,7 @@ by ``panelprep.operators.entity``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,10 +45,10 @@ from panelprep.operators.entity import (
     segment,
     settled,
     with_group_stats,
-    with_mode_stats,
     with_positions,
+    with_statistics,
 )
-from panelprep.operators.robust import fallback_row, mask_where, relative_deviation, robust_columns, with_robust_scores
+from panelprep.operators.robust import fallback_row, mask_where, relative_deviation, robust_z, with_robust_scores
 from panelprep.operators.stage import checkpoint
 
 # The 28 panel columns of a raw export, in export order.
@@ -235,11 +236,11 @@ def robust_scores(df: DataFrame, ent: Entity, names, fallback: DataFrame | None
     return with_robust_scores(df, ent, {n: F.col(n) for n in names}, fallback)
 
 
-def mask_outliers(df: DataFrame, ent: Entity, names, fallback: DataFrame | None = None) -> DataFrame:
-    """Blank robust outliers of the masked columns (no fill)."""
-    df = robust_scores(df, ent, names, fallback)
-    df = df.withColumns({n: mask_where(F.col(n), F.col(f"_z_{n}"), *MASKED[n]) for n in names})
-    return df.drop(*robust_columns(names))
+def mask_outliers(df: DataFrame, names, fallback: DataFrame) -> DataFrame:
+    """Blank robust outliers of the masked columns (no fill), by their statistics in ``df``."""
+    df = df.crossJoin(F.broadcast(fallback.select(*[f"_F_{n}" for n in names])))
+    z = {n: robust_z(F.col(n).cast("double"), *[F.col(f"_{s}_{n}") for s in "md"], F.col(f"_e_{n}") == 0, F.col(f"_F_{n}")) for n in names}
+    return df.withColumns({n: mask_where(F.col(n), z[n], *MASKED[n]) for n in names})
 
 
 def with_sub_min_mode(df: DataFrame, ent: Entity, sub: str, value: str, out: str) -> DataFrame:
@@ -247,32 +248,14 @@ def with_sub_min_mode(df: DataFrame, ent: Entity, sub: str, value: str, out: str
 
     For hot entities the (entity, sub) groups can be as many as their rows,
     so their table is joined by a plain equi-join that adaptive execution
-    broadcasts when small and shuffles otherwise.  Call this before other
-    windows so that join runs ahead of the entity exchange.
+    broadcasts when small and shuffles otherwise.
     """
-    v, s = F.col(value), F.col(sub)
-    if ent.has_hot:
-        df = settled(df, ent)
-        keys = list(ent.keys)
-        counts = (
-            ent.hot_rows(df)
-            .where(s.isNotNull() & v.isNotNull())
-            .groupBy(*keys, sub, value)
-            .agg(F.count(F.lit(1)).alias("_smm_n"))
-        )
-        best = counts.groupBy(*keys, sub).agg(F.max(F.struct(F.col("_smm_n").alias("n"), (-v).alias("neg"))).alias("_smm_b"))
-        best = best.select(*keys, sub, (-F.col("_smm_b.neg")).alias("_smm_hot"))
-        df = df.join(best, keys + [sub], "left")
-    cnt = F.count(v).over(ent.sub(s, v))
-    df = df.withColumn("_smm_c", cnt)
-    top = F.max(F.when(v.isNotNull(), F.col("_smm_c"))).over(ent.sub(s))
-    df = df.withColumn("_smm_t", top)
-    win_mode = F.min(F.when(v.isNotNull() & (F.col("_smm_c") == F.col("_smm_t")), v)).over(ent.sub(s))
-    if ent.has_hot:
-        df = df.withColumn(out, F.when(ent.is_hot, F.col("_smm_hot")).otherwise(win_mode)).drop("_smm_hot")
-    else:
-        df = df.withColumn(out, win_mode)
-    return df.drop("_smm_c", "_smm_t")
+    if not ent.has_hot:
+        return df.withColumn(out, F.mode(value, True).over(ent.sub(sub)))
+    v, keys = F.col(value), list(ent.keys)
+    counts = df.where(F.col(sub).isNotNull() & v.isNotNull()).groupBy(*keys, sub, value).agg(F.count(F.lit(1)).alias("_smm_n"))
+    best = counts.groupBy(*keys, sub).agg(F.max(F.struct(F.col("_smm_n").alias("n"), (-v).alias("neg"))).alias("_smm_b"))
+    return df.join(best.select(*keys, sub, (-F.col("_smm_b.neg")).alias(out)), keys + [sub], "left")
 
 
 def fill_within(df: DataFrame, ent: Entity, sub: str, value: str) -> DataFrame:
@@ -311,15 +294,6 @@ def fill_within(df: DataFrame, ent: Entity, sub: str, value: str) -> DataFrame:
     return df.withColumn(value, F.when(ent.is_hot, hot_value).otherwise(local)).drop("_fw_l", "_fw_c", "_fw_h")
 
 
-def repair_income_salary(df: DataFrame, ent: Entity) -> DataFrame:
-    """Income follows its (customer, salary) group's smallest mode, spikes
-    above 500 times the customer's median blank income and salary, then
-    income is filled per customer and salary per (customer, income)."""
-    df = repair_income_salary_head(df, ent)
-    df = fill_forward_backward(df, ent, {"Annual_Income": F.col("Annual_Income")})
-    return repair_salary(df, ent)
-
-
 def repair_salary(df: DataFrame, ent: Entity) -> DataFrame:
     """Fill salary within (customer, filled income); null where income is."""
     inc, sal = "Annual_Income", "Monthly_Inhand_Salary"
@@ -327,44 +301,38 @@ def repair_salary(df: DataFrame, ent: Entity) -> DataFrame:
     return df.withColumn(sal, F.when(F.col(inc).isNotNull(), F.col(sal)))
 
 
-def with_mode_fills(df: DataFrame, ent: Entity) -> DataFrame:
-    """Mode-based fills of those that ``df`` has: delayed payments, credit-limit change, min payment."""
-    if "Num_of_Delayed_Payment" in df.columns:
-        df = with_mode_stats(df, ent, F.col("Num_of_Delayed_Payment"), "_dp")
-        fill = F.when(F.col("_dp_n_modes") == 1, F.col("_dp_min_mode")).otherwise(to_long(F.col("_dp_median_modes")).cast("double"))
-        df = df.withColumn("Num_of_Delayed_Payment", to_long(F.coalesce(F.col("Num_of_Delayed_Payment"), fill)))
-    if "Changed_Credit_Limit" in df.columns:
-        df = with_mode_stats(df, ent, F.col("Changed_Credit_Limit"), "_cl")
-        fill = F.when(F.col("_cl_n_modes") == 1, F.col("_cl_min_mode")).otherwise(F.col("_cl_mean_modes"))
-        df = df.withColumn("Changed_Credit_Limit", F.coalesce(F.col("Changed_Credit_Limit"), fill))
-    if "Payment_of_Min_Amount" in df.columns:
-        paid = F.col("Payment_of_Min_Amount")
-        df = with_group_stats(df, ent, aggs={"_pay_yes": F.count(F.when(paid == 1, 1)), "_pay_no": F.count(F.when(paid == 0, 1))})
-        flag = F.coalesce(paid, F.when(F.col("_pay_yes") > F.col("_pay_no"), F.lit(1)).when(F.col("_pay_no") > 0, F.lit(0)))
-        df = df.withColumn("Payment_of_Min_Amount", F.when(flag == 1, F.lit("Yes")).when(flag == 0, F.lit("No")))
-    drop = [f"{p}_{s}" for p in ("_dp", "_cl") for s in ("n_modes", "min_mode", "mean_modes", "median_modes")]
-    return df.drop(*drop, "_pay_yes", "_pay_no")
+def mode_fills(columns) -> dict[str, Column]:
+    """Mode-based fills of those among ``columns``: delayed payments, credit-limit change, min payment."""
+    delayed, limit, paid = "Num_of_Delayed_Payment", "Changed_Credit_Limit", "Payment_of_Min_Amount"
 
+    def filled(c: str, tied: Column) -> Column:
+        return F.coalesce(c, F.when(F.col(f"_n_{c}") == 1, F.col(f"_min_{c}")).otherwise(tied))
 
-def with_behaviour_modes(df: DataFrame, ent: Entity) -> DataFrame:
-    """Mode statistics of Payment_Behaviour (``_pb_n_modes``, ``_pb_min_mode``)."""
-    return with_mode_stats(df, ent, F.col("Payment_Behaviour"), "_pb", numeric=False)
+    # the smaller flag, No, wins a tie
+    flag = F.coalesce(paid, f"_min_{paid}")
+    fills = {
+        delayed: lambda: to_long(filled(delayed, to_long(F.col(f"_mid_{delayed}")).cast("double"))),
+        limit: lambda: filled(limit, F.col(f"_mean_{limit}")),
+        paid: lambda: F.when(flag == 1, F.lit("Yes")).when(flag == 0, F.lit("No")),
+    }
+    return {c: fill() for c, fill in fills.items() if c in columns}
 
 
-def behaviour_result(ent: Entity) -> Column:
+def behaviour_result() -> Column:
     """Payment_Behaviour once filled: the single mode, else the fill."""
-    return F.when(F.col("_pb_n_modes") == 1, F.col("_pb_min_mode")).otherwise(F.col("Payment_Behaviour"))
+    return F.when(F.col("_n_Payment_Behaviour") == 1, F.col("_min_Payment_Behaviour")).otherwise(F.col("Payment_Behaviour"))
 
 
-def with_median_fills(df: DataFrame, ent: Entity) -> DataFrame:
-    """Of those columns that ``df`` has: interest rate becomes the customer's
+def median_fills(columns) -> dict[str, Column]:
+    """Of those among ``columns``: interest rate becomes the customer's
     median; investment and balance gaps take the customer's median."""
-    names = [n for n in ("Interest_Rate", "Amount_invested_monthly", "Monthly_Balance") if n in df.columns]
-    if not names:
-        return df
-    df = with_group_stats(df, ent, medians={f"_med_{n}": F.col(n) for n in names})
-    keep = {n: F.col(f"_med_{n}") if n == "Interest_Rate" else F.coalesce(n, f"_med_{n}") for n in names}
-    return df.withColumns(keep).drop(*[f"_med_{n}" for n in names])
+    return {n: F.col(f"_m_{n}") if n == "Interest_Rate" else F.coalesce(n, f"_m_{n}") for n in MEDIAN_FILLED if n in columns}
+
+
+def without_spikes() -> dict[str, Column]:
+    """Income and salary, blank where the income is above 500 times the customer's median."""
+    spike = F.coalesce(relative_deviation(F.col("Annual_Income"), F.col("_m_Annual_Income")) > INCOME_SPIKE_RATIO, F.lit(False))
+    return {n: F.when(~spike, F.col(n)) for n in ("Annual_Income", "Monthly_Inhand_Salary")}
 
 
 def repair_history(df: DataFrame, ent: Entity) -> DataFrame:
@@ -378,54 +346,44 @@ def repair_history(df: DataFrame, ent: Entity) -> DataFrame:
 
 
 FILLED = ["Occupation", "Credit_Mix", "Num_Credit_Inquiries", *SLOTS]
+MEDIAN_FILLED = ["Interest_Rate", "Amount_invested_monthly", "Monthly_Balance"]
+MODE_FILLED = ["Num_of_Delayed_Payment", "Changed_Credit_Limit", "Payment_of_Min_Amount", "Payment_Behaviour"]
 INCOME = {"Annual_Income", "Monthly_Inhand_Salary"}
 
 
 def clean_segmented(df: DataFrame, ent: Entity, fallback: DataFrame | None = None, columns=CLEAN_COLUMNS) -> DataFrame:
-    """The repairs of ``columns`` on the parsed, segmented panel (order column kept).
+    """The repairs of ``columns`` on a parsed table of ``parsed_by_size`` (order column kept).
 
-    ``fallback`` optionally supplies the whole-table MAD fallbacks (see
-    ``panel_fallbacks``) when ``df`` holds only some customers of a panel.
+    ``fallback`` holds the whole panel's MAD fallbacks (see ``panel_fallbacks``);
+    only the masked columns need it.  All statistics of a customer are taken
+    at once, then the ordered repairs share one order of the rows.
     """
     wanted = set(columns) | (INCOME if INCOME & set(columns) else set())
     df = df.select(*[c for c in df.columns if c in wanted or c in ent.keys or c not in CLEAN_COLUMNS])
-    # The history ramp sorts rows by (customer, segment, order); the masks
-    # and median fills only need the customer grouping, so they reuse that
-    # sort.  The masks need a whole-table statistic; running them early
-    # keeps the branch that computes it down to the parsed columns.
+    if INCOME & wanted:
+        df = with_sub_min_mode(df, ent, "Monthly_Inhand_Salary", "Annual_Income", "_inc_mode")
+        df = df.withColumn("Annual_Income", F.when(F.col("Monthly_Inhand_Salary").isNotNull(), F.col("_inc_mode"))).drop("_inc_mode")
+    df, ent = settled(df, ent), replace(ent, stored=True)
+    parsed = df.columns
+    masked = [n for n in MASKED if n in wanted]
+    medians = [n for n in (*masked, *MEDIAN_FILLED, "Annual_Income") if n in wanted]
+    df = with_statistics(df, ent, medians, masked, [n for n in MODE_FILLED if n in wanted])
+    if masked:
+        df = mask_outliers(df, masked, fallback)
+    df = df.withColumns(median_fills(wanted) | mode_fills(wanted) | (without_spikes() if INCOME & wanted else {}))
+    df = df.select(*parsed, *[c for c in df.columns if c.endswith("_Payment_Behaviour")])
     if "Credit_History_Age" in wanted:
         df = repair_history(df, ent)
-    if masked := [n for n in MASKED if n in wanted]:
-        df = mask_outliers(df, ent, masked, fallback)
-    df = with_median_fills(df, ent)
-    if INCOME & wanted:
-        df = repair_income_salary_head(df, ent)
-    df = with_mode_fills(df, ent)
-    if "Payment_Behaviour" in wanted:
-        df = with_behaviour_modes(df, ent)
     filled = ["Age", "Num_Bank_Accounts", "Num_Credit_Card", "Annual_Income", "Payment_Behaviour", *FILLED]
     if fills := {n: F.col(n) for n in filled if n in wanted}:
         df = fill_forward_backward(df, ent, fills)
     if "Payment_Behaviour" in wanted:
-        df = df.withColumn("Payment_Behaviour", behaviour_result(ent)).drop("_pb_n_modes", "_pb_min_mode")
+        df = df.withColumn("Payment_Behaviour", behaviour_result())
     if "Num_Credit_Inquiries" in wanted:
         df = df.withColumn("Num_Credit_Inquiries", to_long(F.col("Num_Credit_Inquiries")))
     return repair_salary(df, ent) if INCOME & wanted else df
 
 
-def repair_income_salary_head(df: DataFrame, ent: Entity) -> DataFrame:
-    """Steps 1-2 of the income repair (mode, spike); the fills follow."""
-    inc, sal = "Annual_Income", "Monthly_Inhand_Salary"
-    df = with_sub_min_mode(df, ent, sal, inc, "_inc_mode")
-    df = df.withColumn(inc, F.when(F.col(sal).isNotNull(), F.col("_inc_mode"))).drop("_inc_mode")
-    df = with_group_stats(df, ent, medians={"_inc_med": F.col(inc)})
-    spike = F.coalesce(relative_deviation(F.col(inc), F.col("_inc_med")) > INCOME_SPIKE_RATIO, F.lit(False))
-    df = df.withColumn("_spike", spike)
-    return df.withColumns(
-        {inc: F.when(F.col("_spike"), F.lit(None)).otherwise(F.col(inc)), sal: F.when(F.col("_spike"), F.lit(None)).otherwise(F.col(sal))}
-    ).drop("_spike", "_inc_med")
-
-
 def segmented_parse(raw: DataFrame, pos: str = "_c0", keep: tuple[str, ...] = (), cfg: ScaleConfig = DEFAULT):
     """Group raw rows by customer, then parse them after the exchange."""
     seg_raw, ent = segment(raw.select(F.col(pos), *[F.col(k) for k in keep], *RAW_COLUMNS), ["Customer_ID"], pos, cfg)
@@ -445,7 +403,7 @@ def per_customer(raw: DataFrame, work: Callable[[DataFrame, Entity], DataFrame],
 
 def common_fallbacks(parts: list[tuple[DataFrame, Entity]], names=tuple(MASKED)) -> DataFrame:
     """One row: the MAD fallback divisors of ``names`` over all parts of a panel."""
-    rows = reduce(DataFrame.unionByName, [fallback_row(df, ent, {n: F.col(n) for n in names}) for df, ent in parts])
+    rows = reduce(DataFrame.unionByName, [fallback_row(df, ent, names) for df, ent in parts])
     return rows.agg(*[F.max(f"_F_{n}").alias(f"_F_{n}") for n in names])
 
 
@@ -472,8 +430,9 @@ def clean_panel(
     """
     parts = parsed_by_size(raw, pos, keep, cfg)
     masked = [n for n in MASKED if n in columns]
-    if fallback is None and masked and len(parts) > 1:
-        fallback = checkpoint(common_fallbacks(parts, masked))
+    if fallback is None and masked:
+        fallback = common_fallbacks(parts, masked)
+        fallback = checkpoint(fallback) if len(parts) > 1 else fallback
     clean = [clean_segmented(df, ent, fallback, columns) for df, ent in parts]
     return reduce(DataFrame.unionByName, [df.select(F.col(pos), *[F.col(k) for k in keep], *columns) for df in clean])
 

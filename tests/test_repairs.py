@@ -6,7 +6,7 @@ import re
 import pytest
 
 from panelprep.config import ScaleConfig
-from panelprep.operators.entity import by_size, exact_medians
+from panelprep.operators.entity import by_size, exact_medians, with_statistics
 from panelprep.plans import credit as C
 
 DEFAULTS = {
@@ -232,3 +232,21 @@ def test_large_tables_are_grouped_in_more_tasks(spark):
     rows = spark.range(100).selectExpr("id AS pos", "id DIV 4 AS customer")
     (df, _), = by_size(rows, ["customer"], "pos", ScaleConfig(task_rows=5))
     assert df.rdd.getNumPartitions() == 20
+
+
+def test_statistics_of_a_customer_are_taken_at_once(spark):
+    # each window step copies all rows of the table once more
+    plan = C.clean_panel(panel(spark, VECTORS))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"^\W*Window ", plan, re.M)) <= 5
+
+
+def test_statistics_with_ties_and_nulls(spark):
+    values = {"a": [3.0, 1.0, 3.0, 1.0, 9.0, None], "b": [None], "c": [2.0, 8.0]}
+    rows = [(k, i, v) for k, vs in values.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "customer string, pos int, v double")
+    for cfg in (ScaleConfig(), ScaleConfig(hot_rows=0)):
+        got = {}
+        for part, ent in by_size(df, ["customer"], "pos", cfg):
+            for r in with_statistics(part, ent, ["v"], ["v"], ["v"]).collect():
+                got[r["customer"]] = [r[f"_{s}_v"] for s in ("m", "d", "e", "min", "mean", "mid")] + [r["_n_v"] or 0]
+        assert got == {"a": [3, 2, 6, 1, 2, 2, 2], "b": [None] * 6 + [0], "c": [5, 3, 3, 2, 5, 5, 2]}
