@@ -22,6 +22,17 @@ def test_permutation_is_exact_and_partition_free(spark):
     assert other != pa
 
 
+def test_ranks_of_large_tables_are_found_in_many_tasks(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        ranked = with_random_rank(spark.range(400_000), 42, ["id"], "position").withColumn("task", F.spark_partition_id())
+        found = ranked.agg(F.countDistinct("task"), F.countDistinct("position"), F.max("position")).first()
+    finally:
+        spark.conf.unset(name)
+    assert found[0] > 2 and found[1:] == (400_000, 399_999)
+
+
 def test_exact_split_count(spark):
     df = spark.range(0, 11).withColumnRenamed("id", "row")
     counts = {r.split: r["count"] for r in exact_split(df, 42, ["row"], 0.2).groupBy("split").count().collect()}
